@@ -44,3 +44,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of bronze table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def ship_code_by_value() -> None:
+    """Serialise this package's functions by value for Python workers.
+
+    Pandas UDFs defined here then run on executors that do not have the
+    package installed; installing it there works as well.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["hourwise"])
