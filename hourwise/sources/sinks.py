@@ -143,7 +143,7 @@ def replace_layer(
     return staged
 
 
-def replace_layers(layers: list[tuple[DataFrame, str, str]]) -> list[StagedLayer]:
+def replace_layers(layers: list[tuple[DataFrame, str, str]], allow_empty: bool = False) -> list[StagedLayer]:
     """Replace several layers so that none is published unless all were written.
 
     Every layer is staged first; a failure while staging discards what this
@@ -152,7 +152,7 @@ def replace_layers(layers: list[tuple[DataFrame, str, str]]) -> list[StagedLayer
     staged: list[StagedLayer] = []
     try:
         for df, target, fmt in layers:
-            staged.append(stage_layer(df, target, fmt))
+            staged.append(stage_layer(df, target, fmt, allow_empty=allow_empty))
     except Exception:
         for s in staged:
             discard_staging(layers[0][0].sparkSession, s.staging)
