@@ -57,3 +57,20 @@ def ship_code_by_value() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["hourwise"])
+
+
+def ship_callable_by_value(fn) -> None:
+    """Serialise the module defining a user callable by value as well.
+
+    A transport or other callable handed to the library may live in a module
+    the executors cannot import; shipping it by value keeps it runnable.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    name = getattr(module, "__name__", "")
+    if module is None or name in ("__main__", "builtins") or name.startswith(("hourwise", "urllib", "pyspark")):
+        return
+    cloudpickle.register_pickle_by_value(module)

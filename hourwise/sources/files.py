@@ -28,6 +28,10 @@ CSV_OPTIONS = {
 }
 
 
+# Timestamps in JSON and CSV layers carry microseconds and an offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def json_scan(
     spark: SparkSession,
     path: str,
@@ -43,7 +47,7 @@ def json_scan(
     record per line, which splits across tasks.  With a schema, fields not in
     it are ignored.
     """
-    reader = spark.read
+    reader = spark.read.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.json(path, multiLine=multi_line, mode="PERMISSIVE")
@@ -87,3 +91,11 @@ def whole_text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value").alias("content")
     )
+
+
+def reply_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reply documents named ``<request_id>.json``: request_id and unparsed content."""
+    docs = whole_text_scan(spark, f"{folder.rstrip('/')}/*.json")
+    return docs.select(
+        F.regexp_extract("path", r"([0-9]+)\.json$", 1).cast("bigint").alias("request_id"), "content"
+    )

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.session import ship_code_by_value
+from hourwise.session import ship_callable_by_value, ship_code_by_value
 
 # Transport: (url, params, timeout_seconds) -> (http_status or None, body or None, error or None).
 Transport = Callable[[str, dict, float], tuple]
@@ -77,6 +77,7 @@ def fetch_replies(
     if concurrency < 1:
         raise ValueError("concurrency must be at least 1")
     ship_code_by_value()
+    ship_callable_by_value(transport)
 
     def send(batches):
         for pdf in batches:

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.sources.files import CSV_OPTIONS
+from hourwise.sources.files import CSV_OPTIONS, JSON_TIMESTAMP_FORMAT
 
 
 class EmptyWriteError(ValueError):
@@ -60,7 +60,7 @@ def sink_options(fmt: str) -> dict:
     if fmt == "csv":
         return dict(CSV_OPTIONS)
     if fmt == "json":
-        return {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+        return {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
     return {}
 
 
