@@ -11,17 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PACKED = "__latest"
 _VERSION = "__version"
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``version``, columns as they are."""
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], version: str, tiebreak: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``version``, columns as they are.
+
+    Rows tied on the version are decided by the greatest ``tiebreak`` values
+    in order (null lowest), then by the remaining columns.
+    """
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(F.col(version).alias(_VERSION), *[F.col(f"`{c}`") for c in others])
+    packed = F.struct(
+        F.col(version).alias(_VERSION),
+        *[c.alias(f"__t{i}") for i, c in enumerate(tiebreak)],
+        *[F.col(f"`{c}`") for c in others],
+    )
     agg = df.groupBy(*keys).agg(F.max(packed).alias(_PACKED))
     return agg.select(
         *[F.col(f"`{c}`") if c in keys else F.col(_PACKED).getField(c).alias(c) for c in df.columns]

@@ -32,9 +32,10 @@ def merge_into(
     keys: Sequence[str],
     version: str,
     buckets: int = 64,
+    tiebreak=(),
 ) -> int:
     """Merge ``updates`` into the bucketed Parquet table at ``target``; returns rows staged."""
-    newest = latest_per_key(updates, keys, version).withColumn(BUCKET, bucket_of(keys, buckets))
+    newest = latest_per_key(updates, keys, version, tiebreak).withColumn(BUCKET, bucket_of(keys, buckets))
     if path_exists(spark, target):
         touched = newest.select(BUCKET).distinct()
         current = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")

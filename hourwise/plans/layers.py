@@ -122,7 +122,8 @@ def merge_crime_silver(spark: SparkSession, target: str, reports: DataFrame) ->
 def merge_weather_silver(spark: SparkSession, target: str, obs: DataFrame) -> int:
     """Merge a batch of weather bronze into the silver table keyed by (place, hour)."""
     ensure_utc(spark)
-    return merge_into(spark, target, weather_upsert_rows(obs), WEATHER_KEYS, "fetched_at")
+    tiebreak = [F.col(c) for c in ("temperature", "weather_description", "weather_main", "cloudiness")]
+    return merge_into(spark, target, weather_upsert_rows(obs), WEATHER_KEYS, "fetched_at", tiebreak=tiebreak)
 
 
 def _halves(df: DataFrame):
@@ -150,4 +151,6 @@ CRIME_SILVER_UPSERT_SQL = f"""WITH cs AS ({CRIME_SILVER_SQL})
 SELECT * FROM cs QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY ingested_at DESC) = 1"""
 
 WEATHER_SILVER_UPSERT_SQL = f"""WITH ws AS ({WEATHER_SILVER_SQL.replace("FROM weather_obs", ", fetched_at FROM weather_obs WHERE dt IS NOT NULL")})
-SELECT * FROM ws QUALIFY row_number() OVER (PARTITION BY location_id, timestamp_unix ORDER BY fetched_at DESC) = 1"""
+SELECT * FROM ws QUALIFY row_number() OVER (PARTITION BY location_id, timestamp_unix ORDER BY fetched_at DESC,
+    temperature DESC NULLS LAST, weather_description DESC NULLS LAST, weather_main DESC NULLS LAST,
+    cloudiness DESC NULLS LAST) = 1"""

@@ -55,9 +55,21 @@ def weather_silver(obs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def fetch_tiebreak() -> list:
+    """Among records fetched at the same time, prefer the more complete one:
+    greatest temperature, then description, condition, rain, cloudiness,
+    visibility and wind, nulls lowest."""
+    first = first_condition()
+    return [
+        F.col("main.temp"), first.getField("description"), first.getField("main"),
+        F.col("rain.`1h`"), F.col("clouds.all"), F.col("visibility"),
+        F.col("wind.speed"), F.col("wind.deg"), F.col("wind.gust"),
+    ]
+
+
 def weather_obs_dedupe(obs: DataFrame) -> DataFrame:
     """One record per (place, dt): the one fetched last; null dt dropped."""
-    return latest_per_key(obs.where(F.col("dt").isNotNull()), ["location_id", "dt"], "fetched_at")
+    return latest_per_key(obs.where(F.col("dt").isNotNull()), ["location_id", "dt"], "fetched_at", fetch_tiebreak())
 
 
 def observed_hours(obs: DataFrame) -> DataFrame:
@@ -116,5 +128,8 @@ FROM weather_obs
 # Reference SQL (DuckDB): latest fetch per (place, dt).
 WEATHER_OBS_DEDUPE_SQL = """
 SELECT * FROM weather_obs WHERE dt IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at DESC, main.temp DESC NULLS LAST,
+    weather[1].description DESC NULLS LAST, weather[1].main DESC NULLS LAST, rain."1h" DESC NULLS LAST,
+    clouds."all" DESC NULLS LAST, visibility DESC NULLS LAST, wind.speed DESC NULLS LAST, wind.deg DESC NULLS LAST,
+    wind.gust DESC NULLS LAST) = 1
 """
