@@ -42,11 +42,14 @@ def merge_into(
         merged = newest_wins_merge(current.select(*newest.columns), newest, keys, version)
     else:
         merged = newest
-    staged = stage_layer(merged, target, "parquet", partition_by=[BUCKET], allow_empty=True)
+    # One task per bucket writes it, so a merge adds one file per touched
+    # bucket; size ``buckets`` so a bucket holds about a file's worth of rows.
+    staged = stage_layer(merged.repartition(F.col(BUCKET)), target, "parquet", partition_by=[BUCKET], allow_empty=True)
     try:
         if staged.rows:
             (
                 spark.read.parquet(staged.staging)
+                .repartition(F.col(BUCKET))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from hourwise.sources.tables import require_non_empty
 
-# Reader options that make CSV lossless for the values our layers hold:
-# spaces kept, empty strings distinct from null, embedded quotes, commas and
-# line breaks quoted, timestamps to the microsecond.
+# Options that make CSV lossless for the values our layers hold: spaces
+# kept, embedded quotes, commas and line breaks quoted, timestamps to the
+# microsecond.  Nulls are written as empty fields and empty strings as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -21,8 +21,6 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
@@ -32,6 +30,9 @@ CSV_OPTIONS = {
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+_EMPTY_MARK = "\u0000"
+
+
 def json_scan(
     spark: SparkSession,
     path: str,
@@ -68,6 +69,9 @@ def csv_scan(
     (``enforceSchema=false``), not by position.
     """
     opts = dict(CSV_OPTIONS)
+    # A quoted "" parses to a marker first, so it is not taken for an
+    # unquoted empty field (null), and is turned back into "" below.
+    opts["emptyValue"] = _EMPTY_MARK
     opts.update(options or {})
     reader = spark.read.options(**opts)
     if schema is not None:
@@ -75,6 +79,14 @@ def csv_scan(
     else:
         reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
+    strings = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    df = df.select(
+        *[
+            F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+            if c in strings else F.col(f"`{c}`")
+            for c in df.columns
+        ]
+    )
     return require_non_empty(df, path) if require_rows else df
 
 
