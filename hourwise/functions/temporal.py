@@ -72,6 +72,21 @@ def occurrence_epoch(date_text: str | Column, hhmm: str | Column) -> Column:
     return base + hours.cast("bigint") * HOUR + minutes.cast("bigint") * 60
 
 
+def add_clock_offset(ts: str | Column, hours: str | Column, minutes: str | Column) -> Column:
+    """Add signed hours and minutes to a timestamp; overflow carries into the next day."""
+    return _col(ts) + F.make_dt_interval(F.lit(0), _col(hours), _col(minutes), F.lit(0))
+
+
+def floor_to_hour(ts: str | Column) -> Column:
+    """Zero the minutes and below of a timestamp (never rounds up)."""
+    return F.date_trunc("hour", _col(ts))
+
+
+def timestamp_to_epoch(ts: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00 UTC; zone-less values are read as UTC wall clocks."""
+    return F.unix_seconds(F.to_utc_timestamp(_col(ts).cast("timestamp_ntz").cast("timestamp"), "UTC"))
+
+
 def floor_epoch_to_hour(epoch_seconds: str | Column) -> Column:
     """Round epoch seconds down to the start of their hour."""
     e = _col(epoch_seconds)

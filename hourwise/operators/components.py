@@ -29,15 +29,16 @@ def connected_cells(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
     component_crimes.
     """
     base = cells.select("location_id", "cell_lat", "cell_lon", "crimes").checkpoint()
-    offsets = base.sparkSession.createDataFrame(_OFFSETS, "dlat int, dlon int")
-    # Directed neighbour pairs: built once, reused by every round.
+    offsets = F.array(*[F.struct(F.lit(a).alias("dlat"), F.lit(b).alias("dlon")) for a, b in _OFFSETS])
+    # Directed neighbour pairs: each cell proposes its eight neighbours, and
+    # the proposals that are hot cells become edges; built once, reused by
+    # every round.
     edges = (
-        base.select("location_id", "cell_lat", "cell_lon")
-        .crossJoin(F.broadcast(offsets))
+        base.select("location_id", "cell_lat", "cell_lon", F.explode(offsets).alias("o"))
         .select(
             "location_id", "cell_lat", "cell_lon",
-            (F.col("cell_lat") + F.col("dlat")).alias("n_lat"),
-            (F.col("cell_lon") + F.col("dlon")).alias("n_lon"),
+            (F.col("cell_lat") + F.col("o.dlat")).alias("n_lat"),
+            (F.col("cell_lon") + F.col("o.dlon")).alias("n_lon"),
         )
         .join(
             base.select("location_id", F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon")),

@@ -20,6 +20,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def struct_flatten(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select nested fields by path under new names, e.g. ``{"main.temp": "temperature"}``.
+
+    Only the listed paths survive, so the scan reads only those leaves.
+    """
+    return df.select(*[F.col(path).alias(name) for path, name in mapping.items()])
+
+
 def drop_if_present(df: DataFrame, names) -> DataFrame:
     """Drop the listed columns that exist, matching names exactly."""
     present = [n for n in names if n in df.columns]

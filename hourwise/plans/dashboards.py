@@ -48,7 +48,7 @@ def crimes_by_season_time_of_day_from_tables(spark: SparkSession, tables_dir: st
         .groupBy("season", "time_of_day")
         .agg(F.sum("crimes").alias("crimes"))
     )
-    total = F.sum("crimes").over(Window.partitionBy())
+    total = cells.agg(F.sum("crimes")).scalar()
     return cells.select("season", "time_of_day", "crimes", (F.col("crimes") / total).alias("share"))
 
 

@@ -121,6 +121,52 @@ def run_weather_bronze(replies: DataFrame, out_path: str) -> tuple[StagedLayer,
     return staged, failed_attempts(replies)
 
 
+class FetchIncompleteError(RuntimeError):
+    """Raised in strict mode when some slices got no counted reply."""
+
+
+def weather_bronze_job(
+    spark: SparkSession,
+    locations: DataFrame,
+    url: str,
+    api_key: str,
+    replies_out: str,
+    bronze_out: str,
+    *,
+    start: int = DEFAULT_START,
+    end: int | None = None,
+    width_days: int = DEFAULT_WIDTH_DAYS,
+    concurrency: int = 8,
+    timeout: float = 30.0,
+    transport=None,
+    strict: bool = False,
+) -> tuple[StagedLayer, DataFrame]:
+    """Fetch every slice of every place, stage the replies, and write bronze.
+
+    Replies are written once to ``replies_out`` and everything after reads
+    that staged copy, so no action repeats a request.  Failed slices are
+    returned (redacted) for retry; with ``strict`` any failed slice aborts
+    the run before bronze is touched.  Bronze is replaced only when at least
+    one record was fetched.
+    """
+    from hourwise.sources.http import fetch_replies, urllib_transport
+
+    ensure_utc(spark)
+    requests = fetch_request_table(time_range_slices(locations, start, end, width_days), locations)
+    replies = fetch_replies(requests, url, api_key, transport=transport or urllib_transport,
+                            concurrency=concurrency, timeout=timeout)
+    staged_replies = replies.withColumn(
+        "request_id", F.xxhash64("location_id", "slice_start", "slice_end", "attempt", "fetched_at")
+    )
+    publish(spark, stage_layer(staged_replies, replies_out, allow_empty=True))
+    stored = spark.read.parquet(replies_out)
+    failed = failed_slice_report(stored)
+    if strict and not failed.isEmpty():
+        raise FetchIncompleteError(f"some slices got no usable reply; see {replies_out}")
+    layer, _ = run_weather_bronze(stored, bronze_out)
+    return layer, failed
+
+
 def failed_slice_report(replies: DataFrame) -> DataFrame:
     """Slices without any counted attempt: attempts, last status and redacted last error."""
     ok = F.coalesce(reply_ok(), F.lit(False))

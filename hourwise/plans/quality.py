@@ -93,9 +93,10 @@ def crime_bronze_validation(reports: DataFrame, codes: DataFrame) -> DataFrame:
     dup = (
         reports.groupBy(*[F.col(f"`{c}`") for c in reports.columns])
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_row"))
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)))
+        .scalar()
     )
-    wide = row_rules.crossJoin(dup)
+    wide = row_rules.withColumn("duplicate_row", dup)
     stacked = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in VALIDATION_RULES)
     return wide.selectExpr(f"stack({len(VALIDATION_RULES)}, {stacked}) AS (rule, violations)", "rows")
 

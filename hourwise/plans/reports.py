@@ -105,11 +105,9 @@ def mocode_frequency_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
         "dr_no",
         F.array_distinct(F.filter(F.split(F.col("mocodes"), r"\s+"), lambda x: x != "")).alias("codes"),
     ).where(F.size("codes") > 0)
-    total = codes.agg(F.count(F.lit(1)).alias("total"))
+    total = codes.agg(F.count(F.lit(1))).scalar()
     per_code = codes.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("reports"))
-    return per_code.crossJoin(F.broadcast(total)).select(
-        "code", "reports", (F.col("reports") / F.col("total")).alias("share")
-    )
+    return per_code.select("code", "reports", (F.col("reports") / total).alias("share"))
 
 
 def _delays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,11 +206,9 @@ def heavy_hitter_descriptions_from_tables(spark: SparkSession, tables_dir: str,
     """
     ensure_utc(spark)
     r = read_table(spark, tables_dir, "crime_reports")
-    total = r.agg(F.count(F.lit(1)).alias("n_rows"))
+    total = r.agg(F.count(F.lit(1))).scalar()
     counts = r.where(F.col("crm_cd_desc").isNotNull()).groupBy("crm_cd_desc").agg(F.count(F.lit(1)).alias("est_rows"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("est_rows") >= F.lit(support) * F.col("n_rows")).select(
-        "crm_cd_desc", "est_rows"
-    )
+    return counts.where(F.col("est_rows") >= F.lit(support) * total).select("crm_cd_desc", "est_rows")
 
 
 DEDUP_SILVER_CTE = f"""WITH d AS ({CRIME_REPORT_DEDUPE_SQL}),

@@ -27,14 +27,16 @@ def first_condition(weather: str = "weather"):
     return F.get(F.col(weather), 0)
 
 
-def weather_silver(obs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def weather_silver(obs: DataFrame, keep: Sequence[str] = (), calendar_tz: str | None = None) -> DataFrame:
     """Label every bronze record with calendar parts, Celsius and the four labels.
 
     ``keep`` names input columns carried through after the silver columns.
+    Calendar parts, and the labels built on them, are in UTC unless
+    ``calendar_tz`` names a zone (for example the place's) to read them in.
     """
     first = first_condition()
     ts = epoch_to_timestamp("dt")
-    parts = calendar_parts(ts)
+    parts = calendar_parts(ts if calendar_tz is None else F.from_utc_timestamp(ts, calendar_tz))
     celsius = L.kelvin_to_celsius(F.col("main.temp"))
     location = F.col("location_id") if "location_id" in obs.columns else F.lit(None).cast("bigint")
     return obs.select(

@@ -80,3 +80,25 @@ def test_redaction_removes_every_key_value(spark):
 
 def test_normalise_spaces(spark):
     assert one(spark, normalise_spaces_upper("s"), "  12  main\tst ", "s string") == "12 MAIN ST"
+
+
+def test_time_helpers(spark):
+    from hourwise.functions.arrays import array_first_field
+    from hourwise.functions.temporal import add_clock_offset, floor_to_hour, timestamp_to_epoch
+
+    row = spark.createDataFrame([("2024-03-01 00:00:00",)], "s string").select(
+        F.to_timestamp("s").alias("t")
+    ).select(
+        timestamp_to_epoch(floor_to_hour(add_clock_offset("t", F.lit(24), F.lit(75)))).alias("e"),
+        array_first_field(F.array(F.struct(F.lit("a").alias("f"))), "f").alias("first"),
+        array_first_field(F.array().cast("array<struct<f:string>>"), "f").alias("none"),
+    ).first()
+    assert row.e == 1709251200 + 25 * 3600 and row.first == "a" and row.none is None
+
+
+def test_struct_flatten(spark):
+    from hourwise.operators.tables import struct_flatten
+
+    df = spark.createDataFrame([(1, (280.0, 3), (7,))], "dt bigint, main struct<temp:double,x:int>, clouds struct<all:bigint>")
+    out = struct_flatten(df, {"dt": "timestamp_unix", "main.temp": "temperature", "clouds.all": "cloudiness"})
+    assert out.columns == ["timestamp_unix", "temperature", "cloudiness"] and tuple(out.first()) == (1, 280.0, 7)

@@ -154,3 +154,19 @@ def test_staged_table_ingest_matches_direct(spark, sf0001):
     resumed = ingest.weather_ingest_resume_from_tables(spark, sf0001)
     assert spark_rows(direct) == spark_rows(resumed)
     assert direct.count() > 0 and read_table(spark, sf0001, "weather_responses").count() > 0
+
+
+def test_bronze_job_end_to_end_and_strict_mode(spark, scratch):
+    replies_out, bronze_out = os.path.join(scratch, "replies"), os.path.join(scratch, "bronze")
+    layer, failed = ingest.weather_bronze_job(
+        spark, places(spark), "https://weather.invalid/history", KEY, replies_out, bronze_out,
+        start=0, end=4 * 432000, transport=made_up_transport, concurrency=2,
+    )
+    assert layer.rows == spark.read.parquet(bronze_out).count() > 0
+    assert failed.count() == 4 and KEY not in str(failed.collect())
+    with pytest.raises(ingest.FetchIncompleteError):
+        ingest.weather_bronze_job(
+            spark, places(spark), "https://weather.invalid/history", KEY, os.path.join(scratch, "r2"),
+            os.path.join(scratch, "b2"), start=0, end=4 * 432000, transport=made_up_transport, strict=True,
+        )
+    assert not os.path.exists(os.path.join(scratch, "b2"))
