@@ -46,6 +46,17 @@ def crime_report_dedupe(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports, ["dr_no"], "ingested_at")
 
 
+def dedupe_reports(reports: DataFrame, columns) -> DataFrame:
+    """Newest version of each report, carrying only ``columns``.
+
+    Versions equal in (dr_no, ingested_at) are identical, so projecting
+    first picks the same version while the aggregation moves only the
+    columns the caller needs.
+    """
+    keep = ["dr_no", "ingested_at"] + [c for c in columns if c not in ("dr_no", "ingested_at")]
+    return crime_report_dedupe(reports.select(*keep))
+
+
 def run_crime_silver(spark: SparkSession, bronze_path: str, out_path: str) -> StagedLayer:
     """Build crime silver from Parquet bronze and replace ``out_path`` with it.
 

@@ -17,7 +17,7 @@ from hourwise.functions.temporal import parse_incident_date
 from hourwise.functions.text import normalise_spaces_upper
 from hourwise.operators.components import connected_cells
 from hourwise.plans.crime import (
-    CRIME_REPORT_DEDUPE_SQL, CRIME_SILVER_SQL, crime_report_dedupe, crime_silver, crime_silver_from_tables,
+    CRIME_REPORT_DEDUPE_SQL, CRIME_SILVER_SQL, crime_silver, crime_silver_from_tables, dedupe_reports,
 )
 from hourwise.session import ensure_utc
 from hourwise.sources.tables import read_table
@@ -26,15 +26,16 @@ from hourwise.sources.tables import read_table
 FIRST_MONTH = "2023-12-01"
 
 
-def _dedup_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crime silver rows of the deduplicated reports."""
+def _dedup_silver(spark: SparkSession, tables_dir: str, columns=()) -> DataFrame:
+    """Crime silver rows of the deduplicated reports, with ``columns`` besides the key inputs."""
     ensure_utc(spark)
-    return crime_silver(crime_report_dedupe(read_table(spark, tables_dir, "crime_reports")))
+    need = ["location_id", "crm_cd_desc", "date_occ", "time_occ", *columns]
+    return crime_silver(dedupe_reports(read_table(spark, tables_dir, "crime_reports"), need))
 
 
 def monthly_crime_trend_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per (place, area, month) with a three-calendar-month moving average."""
-    s = _dedup_silver(spark, tables_dir).where(F.col("timestamp").isNotNull())
+    s = _dedup_silver(spark, tables_dir, ["area"]).where(F.col("timestamp").isNotNull())
     month = F.trunc(F.to_date("timestamp"), "month")
     counts = s.groupBy("location_id", "area", month.alias("month")).agg(F.count(F.lit(1)).alias("crimes"))
     # Months are ordered by their index; the frame covers this month and the
@@ -52,7 +53,7 @@ def monthly_crime_trend_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 def crime_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated reports with usable coordinates, their 0.01-degree cell and category."""
     ensure_utc(spark)
-    d = crime_report_dedupe(read_table(spark, tables_dir, "crime_reports"))
+    d = dedupe_reports(read_table(spark, tables_dir, "crime_reports"), ["location_id", "lat", "lon", "crm_cd_desc"])
     usable = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0))
     return d.where(usable).select(
         "location_id",
@@ -100,7 +101,7 @@ def hotspot_cell_components_from_tables(spark: SparkSession, tables_dir: str, mi
 def mocode_frequency_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports carrying each modus-operandi code, and their share of reports with any code."""
     ensure_utc(spark)
-    d = crime_report_dedupe(read_table(spark, tables_dir, "crime_reports")).where(F.col("mocodes").isNotNull())
+    d = dedupe_reports(read_table(spark, tables_dir, "crime_reports"), ["mocodes"]).where(F.col("mocodes").isNotNull())
     codes = d.select(
         "dr_no",
         F.array_distinct(F.filter(F.split(F.col("mocodes"), r"\s+"), lambda x: x != "")).alias("codes"),
@@ -112,7 +113,7 @@ def mocode_frequency_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    d = crime_report_dedupe(read_table(spark, tables_dir, "crime_reports"))
+    d = dedupe_reports(read_table(spark, tables_dir, "crime_reports"), ["crm_cd_desc", "date_occ", "date_rptd"])
     occ = parse_incident_date("date_occ")
     rptd = parse_incident_date("date_rptd")
     return d.where(occ.isNotNull() & rptd.isNotNull()).select(
@@ -159,7 +160,7 @@ def approx_reporting_delay_quantiles_from_tables(spark: SparkSession, tables_dir
 
 def address_crime_counts_from_tables(spark: SparkSession, tables_dir: str, min_reports: int = 5) -> DataFrame:
     """Normalised addresses with at least ``min_reports`` reports per place."""
-    s = _dedup_silver(spark, tables_dir).withColumn("address", normalise_spaces_upper("location"))
+    s = _dedup_silver(spark, tables_dir, ["location"]).withColumn("address", normalise_spaces_upper("location"))
     agg = s.where(F.col("address") != "").groupBy("location_id", "address").agg(
         F.count(F.lit(1)).alias("crimes"), F.min("timestamp").alias("first_occ"), F.max("timestamp").alias("last_occ")
     )
