@@ -7,6 +7,8 @@ aggregation move counts, not crime rows.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from hourwise.operators.hourly import weighted_gold
 from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_from_tables
 from hourwise.plans.gold import GOLD_SQL, gold_from_tables
 from hourwise.plans.weather import WEATHER_SILVER_SQL, weather_silver_from_tables
-from hourwise.session import ensure_utc
+from hourwise.session import ensure_utc, ship_code_by_value
 
 GOLD_CTE = f"WITH gold AS ({GOLD_SQL})"
 LABELS = ["season", "time_of_day", "temp_type", "weather_type"]
@@ -185,22 +187,56 @@ SELECT Crime_Category, count(*) FILTER (WHERE temp_type = 'cold') AS cold,
 FROM gold GROUP BY ALL"""
 
 
+# Groups of identical rows larger than this draw their kept count from a
+# seeded binomial instead of one hash draw per copy.
+_LARGE_COPY_GROUP = 10_000
+
+
+def _binomial_counts(n: pd.Series, seed: pd.Series, fraction: pd.Series) -> pd.Series:
+    return pd.Series(
+        [np.random.default_rng(int(s) & ((1 << 63) - 1)).binomial(int(k), float(f)) for k, s, f in zip(n, seed, fraction)],
+        dtype="int64",
+    )
+
+
 def stratified_gold_sample(gold: DataFrame, fraction: float = 0.05, seed: int = 17) -> DataFrame:
     """Keep every gold row independently with probability ``fraction``.
 
-    The draw is a hash of the row's own values, the seed and its copy number
-    among identical rows, so it is the same on every run and on every task
-    retry, and needs no shuffle beyond numbering identical rows.  Because each
-    row is drawn independently, every category, the null one included, is
-    sampled at the same fraction.
+    Identical rows are first counted with an aggregation combined map-side,
+    so a group of copies holding a large share of gold never lands whole in
+    one task.  For each distinct row with ``n`` copies the number kept is the
+    number of copies ``j < n`` whose hash draw from (row, j, seed) falls
+    below ``fraction``; very large groups draw that count from a binomial
+    seeded by the row hash.  Draws depend only on the data and the seed, so
+    the sample is the same on every run and task retry, and because every
+    copy is drawn independently each category, null included, is sampled at
+    the same fraction.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be between 0 and 1")
     cols = [F.col(f"`{c}`") for c in gold.columns]
-    row_hash = F.xxhash64(*cols)
-    copy = F.row_number().over(Window.partitionBy(row_hash, *cols).orderBy(F.lit(1)))
-    u = (F.pmod(F.xxhash64(row_hash, F.col("__copy"), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30)))
-    return gold.withColumn("__copy", copy).where(u < fraction).drop("__copy")
+    groups = gold.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).withColumn(
+        "__h", F.xxhash64(*cols, F.lit(seed))
+    )
+    scale = float(1 << 30)
+
+    def draw(j):
+        return F.pmod(F.xxhash64(F.col("__h"), j), F.lit(1 << 30)) / F.lit(scale) < F.lit(fraction)
+
+    small = groups.where(F.col("__n") <= _LARGE_COPY_GROUP).withColumn(
+        "__k",
+        F.aggregate(F.sequence(F.lit(0), F.col("__n") - 1), F.lit(0).cast("bigint"),
+                    lambda acc, j: acc + F.when(draw(j), 1).otherwise(0)),
+    )
+    ship_code_by_value()
+    binomial = F.pandas_udf(_binomial_counts, "bigint")
+    large = groups.where(F.col("__n") > _LARGE_COPY_GROUP).withColumn(
+        "__k", binomial(F.col("__n"), F.col("__h"), F.lit(fraction))
+    )
+    kept = small.unionByName(large).where(F.col("__k") > 0)
+    return kept.select(
+        F.explode(F.array_repeat(F.struct(*cols), F.col("__k").cast("int"))).alias("__row")
+    ).select(*[F.col("__row").getField(c).alias(c) for c in gold.columns])
 
 
 def stratified_gold_sample_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver, crime_silver_from_tables
 from hourwise.plans.weather import WEATHER_SILVER_COLUMNS, WEATHER_SILVER_SQL, weather_silver_from_tables
+from hourwise.operators.skew import salted_join
 from hourwise.session import ensure_utc
 from hourwise.sources.sinks import StagedLayer, replace_layer
 
@@ -24,11 +25,23 @@ GOLD_DROPPED_CRIME_COLUMNS = (
 )
 
 
-def hourly_join(weather: DataFrame, crime: DataFrame) -> DataFrame:
-    """Gold rows: weather silver columns first, then the remaining crime columns."""
+# Crime rows per (place, hour) above which the layer jobs salt that hour.
+HOT_HOUR_ROWS = 2_000_000
+
+
+def hourly_join(weather: DataFrame, crime: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """Gold rows: weather silver columns first, then the remaining crime columns.
+
+    With ``hot_key_rows`` set, hours holding more crimes than that are
+    salted across tasks (``operators.skew.salted_join``); otherwise skewed
+    hours are left to adaptive execution's skew-join splitting.
+    """
     crime_cols = [c for c in crime.columns if c not in GOLD_DROPPED_CRIME_COLUMNS]
     right = crime.select(*JOIN_KEYS, *[f"`{c}`" for c in crime_cols])
-    joined = weather.join(right, JOIN_KEYS, "inner")
+    if hot_key_rows is None:
+        joined = weather.join(right, JOIN_KEYS, "inner")
+    else:
+        joined = salted_join(weather, right, JOIN_KEYS, hot_key_rows)
     return joined.select(*[f"`{c}`" for c in weather.columns], *[f"`{c}`" for c in crime_cols])
 
 
@@ -40,7 +53,7 @@ def gold_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_gold(spark: SparkSession, weather_silver_path: str, crime_silver_path: str, out_path: str) -> StagedLayer:
     """Join the two silver layers (Parquet) and replace ``out_path`` with gold."""
     ensure_utc(spark)
-    gold = hourly_join(spark.read.parquet(weather_silver_path), spark.read.parquet(crime_silver_path))
+    gold = hourly_join(spark.read.parquet(weather_silver_path), spark.read.parquet(crime_silver_path), HOT_HOUR_ROWS)
     return replace_layer(gold, out_path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourwise.operators.merge import merge_into, read_merged
 from hourwise.plans.crime import CRIME_SILVER_COLUMNS, CRIME_SILVER_SQL, crime_silver
-from hourwise.plans.gold import hourly_join
+from hourwise.plans.gold import HOT_HOUR_ROWS, hourly_join
 from hourwise.plans.weather import WEATHER_SILVER_COLUMNS, WEATHER_SILVER_SQL, weather_silver
 from hourwise.session import ensure_utc, run_dir, table_path
 from hourwise.sources.sinks import discard_staging, publish, replace_layer, stage_layer
@@ -41,7 +41,9 @@ def layers_full_refresh(
     try:
         staged.append(stage_layer(weather_silver(weather_bronze), weather_out))
         staged.append(stage_layer(crime_silver(crime_bronze), crime_out))
-        gold = hourly_join(spark.read.parquet(staged[0].staging), spark.read.parquet(staged[1].staging))
+        gold = hourly_join(
+            spark.read.parquet(staged[0].staging), spark.read.parquet(staged[1].staging), HOT_HOUR_ROWS
+        )
         staged.append(stage_layer(gold, gold_out, allow_empty=True))
     except Exception:
         for s in staged:

@@ -209,3 +209,29 @@ def test_classifier_scores_every_held_out_row(spark, sf001):
     accuracy = sum(r.correct for r in rows) / len(rows)
     majority = Counter(r.Crime_Category for r in rows).most_common(1)[0][1] / len(rows)
     assert accuracy >= majority - 0.02
+
+
+def test_sample_of_one_huge_copy_group(spark):
+    # made-up rows: one row repeated 30,000 times (a third of the input) and many unique rows
+    df = spark.range(60000).select((F.col("id") + 1).alias("k"), F.lit("x").alias("Crime_Category")).unionByName(
+        spark.range(30000).select(F.lit(0).cast("bigint").alias("k"), F.lit("hot").alias("Crime_Category"))
+    )
+    s = dashboards.stratified_gold_sample(df, 0.1, seed=5)
+    counts = {r.Crime_Category: r["count"] for r in s.groupBy("Crime_Category").count().collect()}
+    for cat, n in (("x", 60000), ("hot", 30000)):
+        assert abs(counts[cat] - 0.1 * n) <= 4 * math.sqrt(0.1 * 0.9 * n) + 1
+    assert counts == {r.Crime_Category: r["count"] for r in dashboards.stratified_gold_sample(df, 0.1, seed=5).groupBy("Crime_Category").count().collect()}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from compare import spark_rows
+    from hourwise.operators.skew import salted_join
+
+    # made-up data: one hour holds most crime rows
+    weather = spark.createDataFrame([(1, h, f"w{h}") for h in range(5)] + [(1, 0, "dup")], "location_id bigint, timestamp_unix bigint, w string")
+    crime = spark.range(5000).select(F.lit(1).cast("bigint").alias("location_id"),
+                                     F.when(F.col("id") < 4000, 0).otherwise(F.col("id") % 5).cast("bigint").alias("timestamp_unix"),
+                                     F.col("id").alias("dr_no"))
+    plain = weather.join(crime, ["location_id", "timestamp_unix"])
+    salted = salted_join(weather, crime, ["location_id", "timestamp_unix"], hot_key_rows=1000, salts=8)
+    assert spark_rows(salted.select(*plain.columns)) == spark_rows(plain)
