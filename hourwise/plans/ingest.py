@@ -252,10 +252,10 @@ def run_resumable_ingest(
     """Ingest pending slices in ``batches`` hash groups, committing each group atomically.
 
     ``fetch(pending_slices) -> replies`` returns reply rows (as staged
-    replies: request_id, slice keys, http_status, body, ...).  A group's
-    records and the keys of its slices that got a counted reply are written
-    together into one staging folder and renamed to ``root/batch-<id>`` in a
-    single step, so a slice is either done with all its records or pending
+    replies: request_id, slice keys, http_status, body, ...); it is run once
+    per group and its result written before use.  A group's records and the
+    keys of its slices that got a counted reply are written together into
+    one staging folder and renamed to ``root/batch-<id>`` in a single step, so a slice is either done with all its records or pending
     with none.  Done slices are skipped on the next start; slices without a
     counted reply stay pending and are fetched again.  ``stop_after`` ends
     the run after that many groups (an interruption).  Returns the number of
@@ -269,13 +269,21 @@ def run_resumable_ingest(
         pending = slices.select(*SLICE_KEYS).join(done_slices(spark, root), SLICE_KEYS, "left_anti").where(
             F.pmod(F.xxhash64(*SLICE_KEYS), F.lit(batches)) == group
         )
-        replies = fetch(pending).join(pending, SLICE_KEYS, "left_semi")
         staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+        # The replies are written once and both outputs are read from that
+        # copy, so each request is sent once and records and done slices
+        # always agree.
+        fetched = stage_layer(fetch(pending).join(pending, SLICE_KEYS, "left_semi"), f"{staging}/replies", allow_empty=True)
+        if fetched.rows == 0:
+            discard_staging(spark, staging)
+            continue
+        fs, _ = _fs(spark, staging)
+        jpath = spark._jvm.org.apache.hadoop.fs.Path
+        fs.rename(jpath(fetched.staging), jpath(fetched.target))
+        replies = spark.read.parquet(fetched.target)
         recs = stage_layer(bronze_records(replies), f"{staging}/records", allow_empty=True)
         ok = replies.where(reply_ok()).select(*SLICE_KEYS).distinct()
         done = stage_layer(ok, f"{staging}/slices", allow_empty=True)
-        fs, _ = _fs(spark, staging)
-        jpath = spark._jvm.org.apache.hadoop.fs.Path
         fs.rename(jpath(recs.staging), jpath(recs.target))
         fs.rename(jpath(done.staging), jpath(done.target))
         if done.rows == 0:
