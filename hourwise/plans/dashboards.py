@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.labels import age_band
 from hourwise.operators.hourly import weighted_gold
-from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_from_tables
+from hourwise.plans.crime import crime_silver_from_tables
 from hourwise.plans.gold import GOLD_SQL, gold_from_tables
-from hourwise.plans.weather import WEATHER_SILVER_SQL, weather_silver_from_tables
+from hourwise.plans.weather import weather_silver_from_tables
 from hourwise.session import ensure_utc, ship_code_by_value
 
 GOLD_CTE = f"WITH gold AS ({GOLD_SQL})"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.temporal import DAY, HOUR
 from hourwise.functions.text import redact_api_key
-from hourwise.plans.weather import first_condition
 from hourwise.schemas import WEATHER_RECORD_DDL
 from hourwise.session import ensure_utc
 from hourwise.sources.sinks import StagedLayer, _fs, discard_staging, publish, stage_layer

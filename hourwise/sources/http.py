@@ -9,7 +9,6 @@ passed in only when sending and is removed from every stored error text.
 
 from __future__ import annotations
 
-import json
 import re
 import urllib.error
 import urllib.parse
@@ -18,7 +17,6 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourwise.session import ship_callable_by_value, ship_code_by_value
 
@@ -95,7 +93,3 @@ def fetch_replies(
             ).astype({"http_status": "Int32"})
 
     return requests.repartition(concurrency).mapInPandas(send, REPLY_DDL)
-
-
-def json_body(obj) -> str:
-    return json.dumps(obj, separators=(",", ":"))

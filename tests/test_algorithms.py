@@ -2,7 +2,6 @@
 their own fixed-point conditions or held-out accuracy."""
 
 import math
-import os
 from collections import Counter, deque
 
 import numpy as np
