@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_root
 from hourwise.plans import (
-    crime, dashboards, gold, hours, ingest, layers, nearby, quality, reports, weather, weather_series,
+    crime, dashboards, gold, hours, ingest, insights, layers, nearby, quality, reports, weather, weather_series,
 )
 from hourwise.streaming import jobs as streams
 
@@ -74,6 +74,9 @@ CASES = {
     "weather_upsert_stream": (streams.weather_upsert_stream_from_tables, layers.WEATHER_SILVER_UPSERT_SQL),
     "weather_gap_interpolation": (weather_series.weather_gap_interpolation_from_tables, weather_series.WEATHER_GAP_INTERPOLATION_SQL),
     "temperature_anomaly_hours": (weather_series.temperature_anomaly_hours_from_tables, weather_series.TEMPERATURE_ANOMALY_HOURS_SQL),
+    "daily_crime_weather": (insights.daily_crime_weather_from_tables, insights.DAILY_CRIME_WEATHER_SQL),
+    "weather_label_lift": (insights.weather_label_lift_from_tables, insights.WEATHER_LABEL_LIFT_SQL),
+    "serious_crime_share_by_weather": (insights.serious_crime_share_by_weather_from_tables, insights.SERIOUS_CRIME_SHARE_BY_WEATHER_SQL),
 }
 
 # Conflicting copies of one weather record fetched at the same instant may be
