@@ -50,6 +50,20 @@ def test_full_refresh_failure_midway_keeps_previous_layers(spark, scratch, sf000
     assert not [n for n in os.listdir(scratch) if "staging" in n]
 
 
+def test_refreshed_layers_read_back_as_their_queries(spark, scratch, sf0001):
+    from hourwise.plans.crime import crime_silver_from_tables
+    from hourwise.plans.gold import gold_from_tables
+    from hourwise.plans.weather import weather_silver_from_tables
+
+    outs = [os.path.join(scratch, n) for n in ("ws", "cs", "gold")]
+    layers.layers_full_refresh(spark, read_table(spark, sf0001, "weather_obs"), read_table(spark, sf0001, "crime_reports"), *outs)
+    for out, query in zip(outs, (weather_silver_from_tables, crime_silver_from_tables, gold_from_tables)):
+        expected = query(spark, sf0001)
+        back = spark.read.parquet(out)
+        assert back.schema.simpleString() == expected.schema.simpleString()
+        assert spark_rows(back) == spark_rows(expected)
+
+
 def test_partitioned_gold_reads_back_and_prunes(spark, scratch, sf0001):
     gold = hourly_join(weather_silver(read_table(spark, sf0001, "weather_obs")),
                        crime_silver(read_table(spark, sf0001, "crime_reports")))
