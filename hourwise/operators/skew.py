@@ -38,7 +38,9 @@ def salted_join(
     """``small.join(large, keys, how)`` with hot keys of ``large`` spread over ``salts`` tasks."""
     if how != "inner":
         raise ValueError("salted_join supports inner joins")
-    hot = broadcast_if_small(hot_keys(large, keys, hot_key_rows))
+    # The hot-key list is computed once and checkpointed: it is small, and
+    # both sides of the join read it.
+    hot = broadcast_if_small(hot_keys(large, keys, hot_key_rows).checkpoint())
     big = large.join(hot, list(keys), "left").withColumn(
         _SALT,
         F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in large.columns]), F.lit(salts))).otherwise(0),

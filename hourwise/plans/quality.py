@@ -88,10 +88,14 @@ def crime_bronze_validation(reports: DataFrame, codes: DataFrame) -> DataFrame:
         F.count_if((F.col("vict_age") < 0) | (F.col("vict_age") > 120)).alias("vict_age_invalid"),
         F.count_if(F.col("crm_cd_desc").isNull()).alias("desc_null"),
     )
-    # Repeats: rows beyond the first of each group of identical rows, counted
-    # by grouping on the whole row (map-side combined before the shuffle).
+    # Repeats: rows beyond the first of each group of identical rows.  Rows
+    # are grouped on (dr_no, ingested_at, 64-bit hash of the whole row), so
+    # the shuffle carries three columns instead of every column; two rows
+    # that agree on all three but differ elsewhere would need a hash
+    # collision (odds about 2^-64).
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in reports.columns])
     dup = (
-        reports.groupBy(*[F.col(f"`{c}`") for c in reports.columns])
+        reports.groupBy(F.col("dr_no"), F.col("ingested_at"), row_hash.alias("__row"))
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)))
         .scalar()
