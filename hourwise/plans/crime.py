@@ -84,6 +84,12 @@ def crime_silver_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crime_silver(require_non_empty(read_table(spark, tables_dir, "crime_reports"), path))
 
 
+def crime_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crime silver over the bronze table, for queries built on it (no emptiness check)."""
+    ensure_utc(spark)
+    return crime_silver(read_table(spark, tables_dir, "crime_reports"))
+
+
 def crime_report_dedupe_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return crime_report_dedupe(read_table(spark, tables_dir, "crime_reports"))

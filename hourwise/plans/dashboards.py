@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.labels import age_band
 from hourwise.operators.hourly import weighted_gold
-from hourwise.plans.crime import crime_silver_from_tables
+from hourwise.plans.crime import crime_silver_rows
 from hourwise.plans.gold import GOLD_SQL, gold_from_tables
-from hourwise.plans.weather import weather_silver_from_tables
+from hourwise.plans.weather import weather_silver_rows
 from hourwise.session import ensure_utc, ship_code_by_value
 
 GOLD_CTE = f"WITH gold AS ({GOLD_SQL})"
@@ -26,7 +26,7 @@ TEMP_BANDS = ["cold", "mild", "hot"]
 
 def _silvers(spark: SparkSession, tables_dir: str):
     ensure_utc(spark)
-    return weather_silver_from_tables(spark, tables_dir), crime_silver_from_tables(spark, tables_dir)
+    return weather_silver_rows(spark, tables_dir), crime_silver_rows(spark, tables_dir)
 
 
 def crimes_by_category_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_from_tables
-from hourwise.plans.weather import WEATHER_SILVER_SQL, weather_silver_from_tables
+from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
+from hourwise.plans.weather import WEATHER_SILVER_SQL, weather_silver_rows
 from hourwise.operators.skew import salted_join
 from hourwise.session import ensure_utc
 from hourwise.sources.sinks import StagedLayer, replace_layer
@@ -47,7 +47,7 @@ def hourly_join(weather: DataFrame, crime: DataFrame, hot_key_rows: int | None =
 
 def gold_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return hourly_join(weather_silver_from_tables(spark, tables_dir), crime_silver_from_tables(spark, tables_dir))
+    return hourly_join(weather_silver_rows(spark, tables_dir), crime_silver_rows(spark, tables_dir))
 
 
 def run_gold(spark: SparkSession, weather_silver_path: str, crime_silver_path: str, out_path: str) -> StagedLayer:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.operators.hourly import weighted_gold
-from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_from_tables
+from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
 from hourwise.plans.dashboards import GOLD_CTE
 from hourwise.plans.hours import OBSERVED_HOURS_SQL, hourly_crime_frame
-from hourwise.plans.weather import weather_silver_from_tables
+from hourwise.plans.weather import weather_silver_rows
 from hourwise.plans.weather_series import DAILY_WEATHER_SUMMARY_SQL, daily_weather_summary_from_tables
 from hourwise.session import ensure_utc
 
@@ -24,7 +24,7 @@ def daily_crime_weather_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     observations.
     """
     ensure_utc(spark)
-    crime = crime_silver_from_tables(spark, tables_dir).where(F.col("timestamp").isNotNull())
+    crime = crime_silver_rows(spark, tables_dir).where(F.col("timestamp").isNotNull())
     daily = crime.groupBy("location_id", F.to_date("timestamp").alias("date"), "Crime_Category").agg(
         F.count(F.lit(1)).alias("crimes")
     )
@@ -54,7 +54,7 @@ def weather_label_lift_from_tables(spark: SparkSession, tables_dir: str) -> Data
 def serious_crime_share_by_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of part-1 offences among gold crimes per temperature band and weather type."""
     ensure_utc(spark)
-    weather, crime = weather_silver_from_tables(spark, tables_dir), crime_silver_from_tables(spark, tables_dir)
+    weather, crime = weather_silver_rows(spark, tables_dir), crime_silver_rows(spark, tables_dir)
     cells = weighted_gold(
         weather, crime, ["temp_type", "weather_type"], crime_aggs={"part1": F.count_if(F.col("part_1_2") == 1)}
     ).groupBy("temp_type", "weather_type").agg(F.sum("crimes").alias("crimes"), F.sum("part1").alias("part1"))

@@ -9,9 +9,9 @@ from hourwise.functions.temporal import DAY, parse_incident_date
 from hourwise.functions.text import normalise_spaces_upper
 from hourwise.operators.tables import broadcast_if_small
 from hourwise.plans.crime import (
-    CRIME_SILVER_SQL, OCCURRENCE_EPOCH_SQL, crime_silver, crime_silver_from_tables,
+    CRIME_SILVER_SQL, OCCURRENCE_EPOCH_SQL, crime_silver, crime_silver_rows,
 )
-from hourwise.plans.weather import WEATHER_SILVER_SQL, weather_silver_from_tables
+from hourwise.plans.weather import WEATHER_SILVER_SQL, weather_silver_rows
 from hourwise.session import ensure_utc
 from hourwise.sources.sinks import StagedLayer, replace_layers
 from hourwise.sources.tables import read_table, require_columns, require_non_empty
@@ -114,8 +114,8 @@ def crime_bronze_validation_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def crimes_without_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crime silver rows that find no weather silver row of their place and hour."""
-    crime = crime_silver_from_tables(spark, tables_dir)
-    hours = weather_silver_from_tables(spark, tables_dir).select("location_id", "timestamp_unix").distinct()
+    crime = crime_silver_rows(spark, tables_dir)
+    hours = weather_silver_rows(spark, tables_dir).select("location_id", "timestamp_unix").distinct()
     missing = crime.join(hours, ["location_id", "timestamp_unix"], "left_anti")
     return missing.select(
         "dr_no", "ingested_at", "location_id", "timestamp_unix",
@@ -125,10 +125,10 @@ def crimes_without_weather_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def weather_hours_without_crime_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed (place, hour) keys of weather silver with no crime."""
-    hours = weather_silver_from_tables(spark, tables_dir).where(F.col("timestamp_unix").isNotNull()).select(
+    hours = weather_silver_rows(spark, tables_dir).where(F.col("timestamp_unix").isNotNull()).select(
         "location_id", "timestamp_unix"
     ).distinct()
-    crime = crime_silver_from_tables(spark, tables_dir).select("location_id", "timestamp_unix")
+    crime = crime_silver_rows(spark, tables_dir).select("location_id", "timestamp_unix")
     return hours.join(crime, ["location_id", "timestamp_unix"], "left_anti")
 
 

@@ -17,7 +17,7 @@ from hourwise.functions.temporal import parse_incident_date
 from hourwise.functions.text import normalise_spaces_upper
 from hourwise.operators.components import connected_cells
 from hourwise.plans.crime import (
-    CRIME_REPORT_DEDUPE_SQL, CRIME_SILVER_SQL, crime_silver, crime_silver_from_tables, dedupe_reports,
+    CRIME_REPORT_DEDUPE_SQL, CRIME_SILVER_SQL, crime_silver, crime_silver_rows, dedupe_reports,
 )
 from hourwise.session import ensure_utc
 from hourwise.sources.tables import read_table
@@ -169,7 +169,7 @@ def address_crime_counts_from_tables(spark: SparkSession, tables_dir: str, min_r
 
 def category_label_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crime silver rows per category label and the distinct raw descriptions behind it."""
-    s = crime_silver_from_tables(spark, tables_dir)
+    s = crime_silver_rows(spark, tables_dir)
     per_desc = s.groupBy("Crime_Category", "crm_cd_desc").agg(F.count(F.lit(1)).alias("n"))
     return per_desc.groupBy("Crime_Category").agg(
         F.sum("n").alias("rows"), F.count("crm_cd_desc").alias("distinct_desc")
@@ -196,7 +196,7 @@ def approx_reports_per_area_day_from_tables(spark: SparkSession, tables_dir: str
     4,096 registers per group, where linear counting is exact for the group
     sizes seen, at a quarter of the memory of 0.01.
     """
-    s = crime_silver_from_tables(spark, tables_dir).where(F.col("timestamp").isNotNull())
+    s = crime_silver_rows(spark, tables_dir).where(F.col("timestamp").isNotNull())
     return s.groupBy("location_id", "area", F.to_date("timestamp").alias("date")).agg(
         F.approx_count_distinct("dr_no", rsd).alias("approx_reports")
     )

@@ -99,6 +99,12 @@ def weather_silver_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return weather_silver(obs)
 
 
+def weather_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather silver over the bronze table, for queries built on it (no emptiness check)."""
+    ensure_utc(spark)
+    return weather_silver(read_table(spark, tables_dir, "weather_obs"))
+
+
 def weather_obs_dedupe_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return weather_obs_dedupe(read_table(spark, tables_dir, "weather_obs"))

@@ -16,10 +16,10 @@ from hourwise.functions.temporal import DAY, HOUR, utc_day
 from hourwise.operators.hourly import crime_groups
 from hourwise.operators.markov import stationary_distribution
 from hourwise.operators.runs import hour_runs, missing_hour_runs, run_hours
-from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_from_tables
+from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
 from hourwise.plans.weather import (
     WEATHER_OBS_DEDUPE_SQL, WEATHER_SILVER_SQL, first_condition, observed_hours, weather_obs_dedupe,
-    weather_silver_from_tables,
+    weather_silver_rows,
 )
 from hourwise.session import ensure_utc
 from hourwise.sources.tables import read_table
@@ -94,7 +94,7 @@ def crimes_during_heat_waves_from_tables(spark: SparkSession, tables_dir: str) -
     """Per place and category: crimes, those inside heat-wave hours, and the share."""
     waves = run_hours(heat_wave_episodes(_observed(spark, tables_dir)))
     wave_hours = waves.select("location_id", F.col("hour").alias("timestamp_unix"), F.lit(True).alias("in_wave"))
-    groups = crime_groups(crime_silver_from_tables(spark, tables_dir), ["Crime_Category"])
+    groups = crime_groups(crime_silver_rows(spark, tables_dir), ["Crime_Category"])
     flagged = groups.join(wave_hours, ["location_id", "timestamp_unix"], "left")
     agg = flagged.groupBy("location_id", "Crime_Category").agg(
         F.sum("crimes").alias("crimes_total"),
@@ -107,7 +107,7 @@ def bad_weather_spells_from_tables(spark: SparkSession, tables_dir: str, min_hou
     """Runs of at least ``min_hours`` consecutive bad hours, with the crimes in them."""
     spells = hour_runs(_observed(spark, tables_dir), F.col("weather_type") == "bad", min_hours)
     hours = run_hours(spells).withColumnRenamed("hour", "timestamp_unix")
-    counts = crime_groups(crime_silver_from_tables(spark, tables_dir))
+    counts = crime_groups(crime_silver_rows(spark, tables_dir))
     per_spell = hours.join(counts, ["location_id", "timestamp_unix"], "inner").groupBy(
         "location_id", "start_dt"
     ).agg(F.sum("crimes").alias("crimes"))
@@ -207,7 +207,7 @@ def approx_temperature_quantiles_from_tables(spark: SparkSession, tables_dir: st
 
 def weather_description_frequency_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (place, season, description) of weather silver and their share within (place, season)."""
-    s = weather_silver_from_tables(spark, tables_dir)
+    s = weather_silver_rows(spark, tables_dir)
     counts = s.groupBy("location_id", "season", "weather_description").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("location_id", "season"))
     return counts.withColumn("share", F.col("rows") / total)
