@@ -39,13 +39,14 @@ def latest_per_key(
 
 
 def newest_wins_merge(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], version: str
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], version: str, tiebreak: Sequence[Column] = ()
 ) -> DataFrame:
     """Merge ``updates`` into ``target``: an update replaces a target row only
     when its version is strictly greater; new keys are inserted; nothing is deleted.
 
-    Within ``updates`` the newest version of each key competes; on a tie with
-    the target the target row stays.
+    All versions of a key, old and new, meet in one aggregation: the greatest
+    version wins, on a tie with the target the target row stays, and among
+    updates tied on the version ``tiebreak`` decides.
     """
     cols = target.columns
     tagged = target.select(*cols, F.lit(1).alias("__side")).unionByName(
@@ -53,7 +54,9 @@ def newest_wins_merge(
     )
     others = [c for c in cols if c not in keys]
     packed = F.struct(
-        F.col(version).alias(_VERSION), F.col("__side"), *[F.col(f"`{c}`") for c in others]
+        F.col(version).alias(_VERSION), F.col("__side"),
+        *[c.alias(f"__t{i}") for i, c in enumerate(tiebreak)],
+        *[F.col(f"`{c}`") for c in others],
     )
     agg = tagged.groupBy(*keys).agg(F.max(packed).alias(_PACKED))
     return agg.select(

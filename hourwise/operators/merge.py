@@ -35,13 +35,13 @@ def merge_into(
     tiebreak=(),
 ) -> int:
     """Merge ``updates`` into the bucketed Parquet table at ``target``; returns rows staged."""
-    newest = latest_per_key(updates, keys, version, tiebreak).withColumn(BUCKET, bucket_of(keys, buckets))
+    batch = updates.withColumn(BUCKET, bucket_of(keys, buckets))
     if path_exists(spark, target):
-        touched = newest.select(BUCKET).distinct()
+        touched = batch.select(BUCKET).distinct()
         current = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = newest_wins_merge(current.select(*newest.columns), newest, keys, version)
+        merged = newest_wins_merge(current.select(*batch.columns), batch, keys, version, tiebreak)
     else:
-        merged = newest
+        merged = latest_per_key(batch, keys, version, tiebreak)
     # One task per bucket writes it, so a merge adds one file per touched
     # bucket; size ``buckets`` so a bucket holds about a file's worth of rows.
     staged = stage_layer(merged.repartition(F.col(BUCKET)), target, "parquet", partition_by=[BUCKET], allow_empty=True)
@@ -49,7 +49,6 @@ def merge_into(
         if staged.rows:
             (
                 spark.read.parquet(staged.staging)
-                .repartition(F.col(BUCKET))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET)
