@@ -1,7 +1,8 @@
 """Keyed merges into a Parquet table laid out in hash buckets.
 
 The target is partitioned by ``bucket = pmod(xxhash64(keys), buckets)``.  A
-merge reads only the buckets its batch touches (partition pruning), resolves
+merge reads only the buckets its batch touches (a partition filter built
+from the touched bucket ids), resolves
 each key with ``newest_wins_merge``, stages the merged buckets, and swaps
 them in with a dynamic partition overwrite, so the cost of a merge grows
 with the batch, not with the target.  Replaying a batch changes nothing:
@@ -37,8 +38,10 @@ def merge_into(
     """Merge ``updates`` into the bucketed Parquet table at ``target``; returns rows staged."""
     batch = updates.withColumn(BUCKET, bucket_of(keys, buckets))
     if path_exists(spark, target):
-        touched = batch.select(BUCKET).distinct()
-        current = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
+        # The touched bucket ids (at most ``buckets`` integers) become a
+        # partition filter, so only those bucket folders are read.
+        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
         merged = newest_wins_merge(current.select(*batch.columns), batch, keys, version, tiebreak)
     else:
         merged = latest_per_key(batch, keys, version, tiebreak)
