@@ -96,13 +96,39 @@ def parquet_scan(spark: SparkSession, path: str, *, require_rows: bool = False)
 
 
 def whole_text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``path`` and the file's whole text, unparsed.
+    """One row per file: ``path`` and the file's whole text as UTF-8, unparsed.
 
-    Each file is one task-side read; nothing passes through the driver.
+    Read with the binary-file source, so every file gives exactly one row,
+    an empty file an empty string, and bytes are decoded without any line
+    handling.  Each file is read inside a task; nothing passes through the
+    driver.
     """
-    return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("content")
+    text = spark.read.format("binaryFile").load(path).select(
+        F.col("path"), F.decode(F.col("content"), "UTF-8").alias("content")
     )
+    # File scans skip zero-length files; they are added back from the file
+    # listing, keeping only the (usually few) empty paths while iterating.
+    empty = _empty_files(spark, path)
+    if not empty:
+        return text
+    return text.unionByName(spark.createDataFrame([(p, "") for p in empty], "path string, content string"))
+
+
+def _empty_files(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        if status.isDirectory():
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                if f.getLen() == 0 and not f.getPath().getName().startswith((".", "_")):
+                    found.append(f.getPath().toString())
+        elif status.getLen() == 0:
+            found.append(status.getPath().toString())
+    return found
 
 
 def reply_documents(spark: SparkSession, folder: str) -> DataFrame:
