@@ -144,3 +144,27 @@ def test_window_counts_stream_restart(spark, scratch, sf0001):
     assert sorted((r.location_id, r.window_start, r.crimes) for r in got.collect()) == sorted(
         (r.location_id, r.window_start, r["count"]) for r in expected.collect()
     )
+
+
+def test_gold_streams_and_upsert_stream_restart_cleanly(spark, scratch, sf0001):
+    from hourwise.operators.merge import read_merged
+    from hourwise.plans.gold import gold_from_tables
+
+    gold = spark_rows(gold_from_tables(spark, sf0001))
+    ws = weather_silver(read_table(spark, sf0001, "weather_obs"))
+    out1, ck1 = os.path.join(scratch, "g1"), os.path.join(scratch, "c1")
+    out2, ck2 = os.path.join(scratch, "g2"), os.path.join(scratch, "c2")
+    tgt, ck3 = os.path.join(scratch, "w"), os.path.join(scratch, "c3")
+    for _ in range(2):  # the second start finds nothing new
+        streams.gold_incremental_stream(spark, sf0001, ws, out1, ck1, file_glob="crime_reports.parquet")
+        streams.gold_stream_stream_join(spark, sf0001, sf0001, out2, ck2, weather_glob="weather_obs.parquet",
+                                        crime_glob="crime_reports.parquet")
+        streams.weather_upsert_stream(spark, sf0001, tgt, ck3, file_glob="weather_obs.parquet")
+    assert spark_rows(spark.read.parquet(out1)) == gold
+    assert spark_rows(spark.read.parquet(out2)) == gold
+    merged = read_merged(spark, tgt, layers.WEATHER_UPSERT_COLUMNS)
+    assert merged.count() == read_table(spark, sf0001, "weather_obs").where("dt IS NOT NULL").select("location_id", "dt").distinct().count()
+    # replaying every record as one more batch changes nothing
+    before = spark_rows(merged)
+    layers.merge_weather_silver(spark, tgt, read_table(spark, sf0001, "weather_obs"))
+    assert spark_rows(read_merged(spark, tgt, layers.WEATHER_UPSERT_COLUMNS)) == before
