@@ -22,10 +22,6 @@ from hourwise.plans.crime import (
 from hourwise.session import ensure_utc
 from hourwise.sources.tables import read_table
 
-# Months before the first observed month are left out of moving averages.
-FIRST_MONTH = "2023-12-01"
-
-
 def _dedup_silver(spark: SparkSession, tables_dir: str, columns=()) -> DataFrame:
     """Crime silver rows of the deduplicated reports, with ``columns`` besides the key inputs."""
     ensure_utc(spark)
@@ -42,11 +38,14 @@ def monthly_crime_trend_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     # two before it, months without reports contributing 0 to the sum.
     idx = (F.year("month") * 12 + F.month("month")).cast("bigint")
     w = Window.partitionBy("location_id", "area").orderBy(idx).rangeBetween(-2, 0)
-    first_idx = 2023 * 12 + 12
-    months_in_frame = F.least(F.lit(3), idx - F.lit(first_idx) + 1)
+    first = F.lit(2023 * 12 + 12)
+    # Months before the first observed month count in neither the sum nor
+    # the number of months; a month before it has no average.
+    counted = F.sum(F.when(idx >= first, F.col("crimes"))).over(w)
+    months_in_frame = F.least(F.lit(3), idx - first + 1)
     return counts.select(
         "location_id", "area", "month", "crimes",
-        (F.sum("crimes").over(w) / F.greatest(months_in_frame, F.lit(1))).alias("avg_3m"),
+        F.when(months_in_frame >= 1, F.coalesce(counted, F.lit(0)) / months_in_frame).alias("avg_3m"),
     )
 
 
@@ -224,9 +223,10 @@ MONTHLY_CRIME_TREND_SQL = DEDUP_SILVER_CTE + """,
 c AS (SELECT location_id, area, CAST(date_trunc('month', "timestamp") AS DATE) AS month, count(*) AS crimes
       FROM s WHERE "timestamp" IS NOT NULL GROUP BY ALL)
 SELECT c.location_id, c.area, c.month, c.crimes,
+       CASE WHEN c.month >= DATE '2023-12-01' THEN
        (SELECT sum(p.crimes) FROM c p WHERE p.location_id = c.location_id AND p.area = c.area
-               AND p.month BETWEEN c.month - INTERVAL 2 MONTH AND c.month)
-       / least(3, date_diff('month', DATE '2023-12-01', c.month) + 1) AS avg_3m
+               AND p.month BETWEEN c.month - INTERVAL 2 MONTH AND c.month AND p.month >= DATE '2023-12-01')
+       / least(3, date_diff('month', DATE '2023-12-01', c.month) + 1) END AS avg_3m
 FROM c"""
 
 CELLS_CTE = f"""WITH d AS ({CRIME_REPORT_DEDUPE_SQL}),
