@@ -9,7 +9,7 @@ from hourwise.functions import labels as L
 from hourwise.functions.temporal import HOUR, occurrence_epoch
 from hourwise.operators.ranges import asof_latest, band_candidates
 from hourwise.plans.crime import CRIME_SILVER_SQL, OCCURRENCE_EPOCH_SQL, crime_silver
-from hourwise.plans.weather import WEATHER_OBS_DEDUPE_SQL, first_condition, weather_obs_dedupe
+from hourwise.plans.weather import WEATHER_OBS_DEDUPE_SQL, first_condition, slim_weather, weather_obs_dedupe
 from hourwise.session import ensure_utc
 from hourwise.sources.tables import read_table
 
@@ -17,7 +17,7 @@ ASOF_TOLERANCE = 5400
 
 
 def _weather_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = weather_obs_dedupe(read_table(spark, tables_dir, "weather_obs"))
+    d = weather_obs_dedupe(slim_weather(read_table(spark, tables_dir, "weather_obs")))
     desc = first_condition().getField("description")
     return d.select(
         "location_id", "dt",

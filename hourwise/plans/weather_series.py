@@ -18,7 +18,7 @@ from hourwise.operators.markov import stationary_distribution
 from hourwise.operators.runs import hour_runs, missing_hour_runs, run_hours
 from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
 from hourwise.plans.weather import (
-    WEATHER_OBS_DEDUPE_SQL, WEATHER_SILVER_SQL, first_condition, observed_hours, weather_obs_dedupe,
+    WEATHER_OBS_DEDUPE_SQL, WEATHER_SILVER_SQL, first_condition, observed_hours, slim_weather, weather_obs_dedupe,
     weather_silver_rows,
 )
 from hourwise.session import ensure_utc
@@ -30,8 +30,9 @@ SPAN_END = 1764543600
 
 
 def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated weather in the slim shape the series analyses read."""
     ensure_utc(spark)
-    return weather_obs_dedupe(read_table(spark, tables_dir, "weather_obs"))
+    return weather_obs_dedupe(slim_weather(read_table(spark, tables_dir, "weather_obs")))
 
 
 def _observed(spark: SparkSession, tables_dir: str) -> DataFrame:
