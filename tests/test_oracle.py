@@ -7,7 +7,8 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_root
 from hourwise.plans import (
-    crime, dashboards, gold, hours, ingest, insights, layers, nearby, quality, reports, weather, weather_series,
+    crime, dashboards, gold, hours, ingest, insights, layers, nearby, quality, reports, revisits, weather,
+    weather_series,
 )
 from hourwise.streaming import jobs as streams
 
@@ -77,6 +78,8 @@ CASES = {
     "daily_crime_weather": (insights.daily_crime_weather_from_tables, insights.DAILY_CRIME_WEATHER_SQL),
     "weather_label_lift": (insights.weather_label_lift_from_tables, insights.WEATHER_LABEL_LIFT_SQL),
     "serious_crime_share_by_weather": (insights.serious_crime_share_by_weather_from_tables, insights.SERIOUS_CRIME_SHARE_BY_WEATHER_SQL),
+    "crime_repeat_victimisation": (revisits.crime_repeat_victimisation_from_tables, revisits.CRIME_REPEAT_VICTIMISATION_SQL),
+    "weather_refetch_drift": (revisits.weather_refetch_drift_from_tables, revisits.WEATHER_REFETCH_DRIFT_SQL),
 }
 
 # Conflicting copies of one weather record fetched at the same instant may be
