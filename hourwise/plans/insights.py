@@ -15,6 +15,9 @@ from hourwise.session import ensure_utc
 
 LABELS = ["temp_type", "weather_type", "time_of_day", "season"]
 
+# Two-sided 95% normal quantile for the rate intervals.
+Z95 = 1.959963984540054
+
 
 def daily_crime_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crimes per place, UTC day and category, beside that day's weather summary.
@@ -34,8 +37,8 @@ def daily_crime_weather_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     return daily.join(weather, ["location_id", "date"], "left")
 
 
-def weather_label_lift_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crimes per observed hour for each label value, relative to the place's overall rate."""
+def _label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed hours and crimes per (place, label, value), with the place's overall hourly rate."""
     hours = hourly_crime_frame(spark, tables_dir)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).alias("value")) for c in LABELS]))
     per = hours.select("location_id", "crimes", pairs.alias("p")).groupBy("location_id", "p.label", "p.value").agg(
@@ -44,10 +47,54 @@ def weather_label_lift_from_tables(spark: SparkSession, tables_dir: str) -> Data
     overall = hours.groupBy("location_id").agg(
         (F.sum("crimes") / F.count(F.lit(1))).alias("place_rate")
     )
+    return per.join(overall, "location_id")
+
+
+def _lift_columns() -> list:
     rate = F.col("crimes") / F.col("hours")
-    return per.join(overall, "location_id").select(
+    return [
         "location_id", "label", "value", "hours", "crimes", rate.alias("crimes_per_hour"),
         F.when(F.col("place_rate") > 0, rate / F.col("place_rate")).alias("lift"),
+    ]
+
+
+def weather_label_lift_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per observed hour for each label value, relative to the place's overall rate."""
+    return _label_rates(spark, tables_dir).select(*_lift_columns())
+
+
+def poisson_interval(count, z: float = Z95):
+    """Byar's approximate two-sided interval for the mean of a Poisson count.
+
+    ``lo = k (1 - 1/(9k) - z/(3 sqrt k))^3`` (0 when k = 0) and
+    ``hi = (k+1) (1 - 1/(9(k+1)) + z/(3 sqrt(k+1)))^3``: the Wilson-Hilferty
+    cube-root form of the exact chi-square bounds, written as column
+    arithmetic so it stays in generated code.  The upper bound is within 2%
+    of the exact one from k = 0 on, the lower bound from k = 5 on; below
+    that the lower bound errs low, so the interval only grows wider.
+    """
+    k = F.col(count).cast("double") if isinstance(count, str) else count.cast("double")
+    k1 = k + 1
+    lo = F.when(k > 0, k * F.pow(1 - 1 / (9 * k) - F.lit(z) / (3 * F.sqrt(k)), 3)).otherwise(F.lit(0.0))
+    hi = k1 * F.pow(1 - 1 / (9 * k1) + F.lit(z) / (3 * F.sqrt(k1)), 3)
+    return lo, hi
+
+
+def weather_label_lift_interval_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The label lift with approximate 95% intervals for the rate and the lift.
+
+    The crimes in a label value's observed hours are taken as a Poisson count
+    over those hours; the interval of its rate is the count's interval over
+    the hours, and the lift's interval divides it by the place's overall rate
+    (taken as fixed, since it pools every hour of the place).
+    """
+    lo, hi = poisson_interval("crimes")
+    rate_lo, rate_hi = lo / F.col("hours"), hi / F.col("hours")
+    known = F.col("place_rate") > 0
+    return _label_rates(spark, tables_dir).select(
+        *_lift_columns(), rate_lo.alias("rate_lo"), rate_hi.alias("rate_hi"),
+        F.when(known, rate_lo / F.col("place_rate")).alias("lift_lo"),
+        F.when(known, rate_hi / F.col("place_rate")).alias("lift_hi"),
     )
 
 
@@ -68,17 +115,32 @@ SELECT daily.location_id, daily.date, daily.Crime_Category, daily.crimes,
        dw.min_temp_c, dw.max_temp_c, dw.avg_temp_c, dw.rain_mm, dw.dominant_condition
 FROM daily LEFT JOIN dw ON dw.location_id = daily.location_id AND dw.date = daily.date"""
 
-WEATHER_LABEL_LIFT_SQL = OBSERVED_HOURS_SQL + """,
+_LIFT_CTE_SQL = OBSERVED_HOURS_SQL + """,
 pairs AS (SELECT location_id, crimes, 'temp_type' AS label, temp_type AS value FROM hours
           UNION ALL SELECT location_id, crimes, 'weather_type', weather_type FROM hours
           UNION ALL SELECT location_id, crimes, 'time_of_day', time_of_day FROM hours
           UNION ALL SELECT location_id, crimes, 'season', season FROM hours),
 overall AS (SELECT location_id, sum(crimes) / count(*) AS place_rate FROM hours GROUP BY location_id),
-per AS (SELECT location_id, label, value, count(*) AS hours, sum(crimes) AS crimes FROM pairs GROUP BY ALL)
-SELECT per.location_id, label, value, hours, crimes, crimes / hours AS crimes_per_hour,
-       CASE WHEN place_rate > 0 THEN (crimes / hours) / place_rate END AS lift
+per AS (SELECT location_id, label, value, count(*) AS hours, sum(crimes) AS crimes FROM pairs GROUP BY ALL)"""
+_LIFT_COLUMNS_SQL = """per.location_id, label, value, hours, crimes, crimes / hours AS crimes_per_hour,
+       CASE WHEN place_rate > 0 THEN (crimes / hours) / place_rate END AS lift"""
+
+WEATHER_LABEL_LIFT_SQL = f"""{_LIFT_CTE_SQL}
+SELECT {_LIFT_COLUMNS_SQL}
 FROM per JOIN overall USING (location_id)"""
 
+# Reference SQL (DuckDB): Byar's bounds on each label value's crime count.
+WEATHER_LABEL_LIFT_INTERVAL_SQL = f"""{_LIFT_CTE_SQL},
+b AS (SELECT per.*, place_rate,
+             CASE WHEN crimes > 0 THEN crimes * pow(1 - 1 / (9 * crimes) - {Z95} / (3 * sqrt(crimes)), 3)
+                  ELSE 0.0 END AS lo,
+             (crimes + 1) * pow(1 - 1 / (9 * (crimes + 1)) + {Z95} / (3 * sqrt(crimes + 1)), 3) AS hi
+      FROM per JOIN overall USING (location_id))
+SELECT {_LIFT_COLUMNS_SQL.replace("per.location_id", "location_id")}, lo / hours AS rate_lo, hi / hours AS rate_hi,
+       CASE WHEN place_rate > 0 THEN lo / hours / place_rate END AS lift_lo,
+       CASE WHEN place_rate > 0 THEN hi / hours / place_rate END AS lift_hi
+FROM b"""
+
 SERIOUS_CRIME_SHARE_BY_WEATHER_SQL = f"""{GOLD_CTE}
 SELECT temp_type, weather_type, count(*) AS crimes, count(*) FILTER (WHERE part_1_2 = 1) AS part1,
        count(*) FILTER (WHERE part_1_2 = 1) / count(*) AS part1_share
