@@ -1,11 +1,13 @@
-"""Further breakdowns for the dashboards: daily rollups, label lift and offence severity."""
+"""Further breakdowns for the dashboards: daily rollups, label lift, rain
+aftermath and offence severity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourwise.operators.hourly import weighted_gold
+from hourwise.functions.temporal import HOUR
 from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
 from hourwise.plans.dashboards import GOLD_CTE
 from hourwise.plans.hours import OBSERVED_HOURS_SQL, hourly_crime_frame
@@ -18,6 +20,10 @@ LABELS = ["temp_type", "weather_type", "time_of_day", "season"]
 # Two-sided 95% normal quantile for the rate intervals.
 Z95 = 1.959963984540054
 
+# Dry hours this many hours or fewer after a wet observed hour count as
+# the rain's aftermath.
+AFTER_RAIN_HOURS = 3
+
 
 def daily_crime_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crimes per place, UTC day and category, beside that day's weather summary.
@@ -98,6 +104,32 @@ def weather_label_lift_interval_from_tables(spark: SparkSession, tables_dir: str
     )
 
 
+def crime_rate_after_rain_from_tables(spark: SparkSession, tables_dir: str, after: int = AFTER_RAIN_HOURS) -> DataFrame:
+    """Crimes per observed hour in wet hours, in the dry hours up to ``after``
+    hours after a wet one, and in other dry hours, per place, time of day and
+    season, with each rate relative to the dry hours of the same cell.
+
+    An hour is wet when it reported rain above 0 mm.  The look-back is a
+    range frame over each place's hourly series, which holds at most one row
+    per place and hour of the span; the breakdown is over aggregated rows.
+    """
+    hours = hourly_crime_frame(spark, tables_dir)
+    wet = F.coalesce(F.col("rain_mm"), F.lit(0.0)) > 0
+    back = Window.partitionBy("location_id").orderBy("dt").rangeBetween(-after * HOUR, -1)
+    recent_wet = F.max(F.when(wet, F.col("dt"))).over(back)
+    condition = F.when(wet, "wet").when(recent_wet.isNotNull(), "after_rain").otherwise("dry")
+    cells = (
+        hours.select("location_id", "time_of_day", "season", "crimes", condition.alias("condition"))
+        .groupBy("location_id", "time_of_day", "season", "condition")
+        .agg(F.count(F.lit(1)).alias("hours"), F.sum("crimes").alias("crimes"))
+        .withColumn("crimes_per_hour", F.col("crimes") / F.col("hours"))
+    )
+    dry_rate = F.max(F.when(F.col("condition") == "dry", F.col("crimes_per_hour"))).over(
+        Window.partitionBy("location_id", "time_of_day", "season")
+    )
+    return cells.withColumn("rate_vs_dry", F.when(dry_rate > 0, F.col("crimes_per_hour") / dry_rate))
+
+
 def serious_crime_share_by_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of part-1 offences among gold crimes per temperature band and weather type."""
     ensure_utc(spark)
@@ -145,3 +177,17 @@ SERIOUS_CRIME_SHARE_BY_WEATHER_SQL = f"""{GOLD_CTE}
 SELECT temp_type, weather_type, count(*) AS crimes, count(*) FILTER (WHERE part_1_2 = 1) AS part1,
        count(*) FILTER (WHERE part_1_2 = 1) / count(*) AS part1_share
 FROM gold GROUP BY ALL"""
+
+# Reference SQL (DuckDB) for rates in and after rain.
+CRIME_RATE_AFTER_RAIN_SQL = OBSERVED_HOURS_SQL + f""",
+h AS (SELECT *, CASE WHEN coalesce(rain_mm, 0) > 0 THEN 'wet'
+                     WHEN max(CASE WHEN coalesce(rain_mm, 0) > 0 THEN timestamp_unix END) OVER (
+                          PARTITION BY location_id ORDER BY timestamp_unix
+                          RANGE BETWEEN {AFTER_RAIN_HOURS * HOUR} PRECEDING AND 1 PRECEDING) IS NOT NULL THEN 'after_rain'
+                     ELSE 'dry' END AS condition
+      FROM hours),
+c AS (SELECT location_id, time_of_day, season, condition, count(*) AS hours, sum(crimes) AS crimes,
+             sum(crimes) / count(*) AS crimes_per_hour FROM h GROUP BY ALL),
+dry AS (SELECT location_id, time_of_day, season, crimes_per_hour AS dry_rate FROM c WHERE condition = 'dry')
+SELECT c.*, CASE WHEN dry_rate > 0 THEN crimes_per_hour / dry_rate END AS rate_vs_dry
+FROM c LEFT JOIN dry USING (location_id, time_of_day, season)"""
