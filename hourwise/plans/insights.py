@@ -3,15 +3,16 @@ aftermath and offence severity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourwise.operators.hourly import weighted_gold
+from hourwise.operators.hourly import crime_groups, weighted_gold
 from hourwise.functions.temporal import HOUR
 from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
 from hourwise.plans.dashboards import GOLD_CTE
 from hourwise.plans.hours import OBSERVED_HOURS_SQL, hourly_crime_frame
-from hourwise.plans.weather import weather_silver_rows
+from hourwise.plans.weather import observed_hours, weather_silver_rows
+from hourwise.sources.tables import read_table
 from hourwise.plans.weather_series import DAILY_WEATHER_SUMMARY_SQL, daily_weather_summary_from_tables
 from hourwise.session import ensure_utc
 
@@ -130,6 +131,34 @@ def crime_rate_after_rain_from_tables(spark: SparkSession, tables_dir: str, afte
     return cells.withColumn("rate_vs_dry", F.when(dry_rate > 0, F.col("crimes_per_hour") / dry_rate))
 
 
+def hour_of_week(epoch: Column) -> Column:
+    """Hour of the week in UTC, 0 for Sunday 00:00 to 167 for Saturday 23:00."""
+    ts = F.timestamp_seconds(epoch)
+    return ((F.dayofweek(ts) - 1) * 24 + F.hour(ts)).cast("int")
+
+
+def crime_hour_of_week_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per place, category and hour of the week in observed hours,
+    against the number of observed hours at that hour of the week.
+
+    Crimes are counted per (place, hour, category) before they meet the
+    observed hours, so the join carries counts and a busy hour is already
+    one row per category.
+    """
+    ensure_utc(spark)
+    observed = observed_hours(read_table(spark, tables_dir, "weather_obs")).select(
+        "location_id", F.col("dt").alias("timestamp_unix")
+    ).withColumn("hour_of_week", hour_of_week(F.col("timestamp_unix")))
+    per_hour = crime_groups(crime_silver_rows(spark, tables_dir), ["Crime_Category"])
+    crimes = per_hour.join(observed, ["location_id", "timestamp_unix"]).groupBy(
+        "location_id", "Crime_Category", "hour_of_week"
+    ).agg(F.sum("crimes").alias("crimes"))
+    slots = observed.groupBy("location_id", "hour_of_week").agg(F.count(F.lit(1)).alias("observed_hours"))
+    return crimes.join(slots, ["location_id", "hour_of_week"]).withColumn(
+        "crimes_per_observed_hour", F.col("crimes") / F.col("observed_hours")
+    )
+
+
 def serious_crime_share_by_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of part-1 offences among gold crimes per temperature band and weather type."""
     ensure_utc(spark)
@@ -191,3 +220,14 @@ c AS (SELECT location_id, time_of_day, season, condition, count(*) AS hours, sum
 dry AS (SELECT location_id, time_of_day, season, crimes_per_hour AS dry_rate FROM c WHERE condition = 'dry')
 SELECT c.*, CASE WHEN dry_rate > 0 THEN crimes_per_hour / dry_rate END AS rate_vs_dry
 FROM c LEFT JOIN dry USING (location_id, time_of_day, season)"""
+
+# Reference SQL (DuckDB) for the hour-of-week profile.
+CRIME_HOUR_OF_WEEK_PROFILE_SQL = OBSERVED_HOURS_SQL + """,
+o AS (SELECT location_id, timestamp_unix,
+             CAST(dayofweek(to_timestamp(timestamp_unix)) * 24 + hour(to_timestamp(timestamp_unix)) AS INTEGER)
+               AS hour_of_week FROM obs),
+c AS (SELECT cs.location_id, Crime_Category, hour_of_week, count(*) AS crimes
+      FROM cs JOIN o ON cs.location_id = o.location_id AND cs.timestamp_unix = o.timestamp_unix GROUP BY ALL),
+s AS (SELECT location_id, hour_of_week, count(*) AS observed_hours FROM o GROUP BY ALL)
+SELECT c.location_id, c.hour_of_week, Crime_Category, crimes, observed_hours, crimes / observed_hours AS crimes_per_observed_hour
+FROM c JOIN s USING (location_id, hour_of_week)"""
