@@ -159,6 +159,42 @@ def crime_hour_of_week_profile_from_tables(spark: SparkSession, tables_dir: str)
     )
 
 
+def area_weather_sensitivity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place and police area: crimes per observed good- and bad-weather
+    hour, and the ratio of the bad rate to the good rate with an approximate
+    95% interval.
+
+    The interval is the usual normal one on the log of a ratio of two
+    Poisson rates, ``exp(+-z sqrt(1/a + 1/b))`` around the ratio, given only
+    when both counts are positive.  Crimes are counted per (place, hour,
+    area) before they meet the observed hours.
+    """
+    ensure_utc(spark)
+    observed = observed_hours(read_table(spark, tables_dir, "weather_obs")).select(
+        "location_id", F.col("dt").alias("timestamp_unix"), "weather_type"
+    )
+    good = F.col("weather_type") == "good"
+    per_hour = crime_groups(crime_silver_rows(spark, tables_dir), ["area"])
+    crimes = per_hour.join(observed, ["location_id", "timestamp_unix"]).groupBy("location_id", "area").agg(
+        F.sum(F.when(good, F.col("crimes")).otherwise(0)).alias("good_crimes"),
+        F.sum(F.when(~good, F.col("crimes")).otherwise(0)).alias("bad_crimes"),
+    )
+    hours = observed.groupBy("location_id").agg(
+        F.count_if(good).alias("good_hours"), F.count_if(~good).alias("bad_hours")
+    )
+    good_rate = F.when(F.col("good_hours") > 0, F.col("good_crimes") / F.col("good_hours"))
+    bad_rate = F.when(F.col("bad_hours") > 0, F.col("bad_crimes") / F.col("bad_hours"))
+    both = (F.col("good_crimes") > 0) & (F.col("bad_crimes") > 0)
+    spread = F.lit(Z95) * F.sqrt(1 / F.col("good_crimes") + 1 / F.col("bad_crimes"))
+    return (
+        crimes.join(hours, "location_id")
+        .select("*", good_rate.alias("good_rate"), bad_rate.alias("bad_rate"))
+        .withColumn("bad_to_good", F.when(F.col("good_rate") > 0, F.col("bad_rate") / F.col("good_rate")))
+        .withColumn("ratio_lo", F.when(both, F.col("bad_to_good") * F.exp(-spread)))
+        .withColumn("ratio_hi", F.when(both, F.col("bad_to_good") * F.exp(spread)))
+    )
+
+
 def serious_crime_share_by_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of part-1 offences among gold crimes per temperature band and weather type."""
     ensure_utc(spark)
@@ -231,3 +267,22 @@ c AS (SELECT cs.location_id, Crime_Category, hour_of_week, count(*) AS crimes
 s AS (SELECT location_id, hour_of_week, count(*) AS observed_hours FROM o GROUP BY ALL)
 SELECT c.location_id, c.hour_of_week, Crime_Category, crimes, observed_hours, crimes / observed_hours AS crimes_per_observed_hour
 FROM c JOIN s USING (location_id, hour_of_week)"""
+
+# Reference SQL (DuckDB) for each area's bad- to good-weather crime rate ratio.
+AREA_WEATHER_SENSITIVITY_SQL = OBSERVED_HOURS_SQL + f""",
+c AS (SELECT cs.location_id, area,
+             sum(CASE WHEN o.weather_type = 'good' THEN 1 ELSE 0 END) AS good_crimes,
+             sum(CASE WHEN o.weather_type = 'good' THEN 0 ELSE 1 END) AS bad_crimes
+      FROM cs JOIN obs o ON cs.location_id = o.location_id AND cs.timestamp_unix = o.timestamp_unix GROUP BY ALL),
+h AS (SELECT location_id, count(*) FILTER (WHERE weather_type = 'good') AS good_hours,
+             count(*) FILTER (WHERE weather_type <> 'good') AS bad_hours FROM obs GROUP BY ALL),
+r AS (SELECT c.*, good_hours, bad_hours,
+             CASE WHEN good_hours > 0 THEN good_crimes / good_hours END AS good_rate,
+             CASE WHEN bad_hours > 0 THEN bad_crimes / bad_hours END AS bad_rate
+      FROM c JOIN h USING (location_id)),
+q AS (SELECT *, CASE WHEN good_rate > 0 THEN bad_rate / good_rate END AS bad_to_good FROM r)
+SELECT *, CASE WHEN good_crimes > 0 AND bad_crimes > 0
+               THEN bad_to_good * exp(-{Z95} * sqrt(1 / good_crimes + 1 / bad_crimes)) END AS ratio_lo,
+          CASE WHEN good_crimes > 0 AND bad_crimes > 0
+               THEN bad_to_good * exp({Z95} * sqrt(1 / good_crimes + 1 / bad_crimes)) END AS ratio_hi
+FROM q"""
