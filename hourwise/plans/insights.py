@@ -21,6 +21,9 @@ LABELS = ["temp_type", "weather_type", "time_of_day", "season"]
 # Two-sided 95% normal quantile for the rate intervals.
 Z95 = 1.959963984540054
 
+# Hours over which a temperature change is measured.
+CHANGE_HOURS = 3
+
 # Dry hours this many hours or fewer after a wet observed hour count as
 # the rain's aftermath.
 AFTER_RAIN_HOURS = 3
@@ -195,6 +198,31 @@ def area_weather_sensitivity_from_tables(spark: SparkSession, tables_dir: str) -
     )
 
 
+def crime_rate_by_temperature_change_from_tables(
+    spark: SparkSession, tables_dir: str, span: int = CHANGE_HOURS
+) -> DataFrame:
+    """Crimes per observed hour by how much the temperature moved over the
+    ``span`` hours before it, in whole degrees Celsius (the floor of the
+    change), per place and time of day.
+
+    The earlier reading is the observed hour exactly ``span`` hours before,
+    found by an equi-join on (place, hour) between tables with one row per
+    key; hours without it, or without a temperature at either end, are left
+    out.
+    """
+    hours = hourly_crime_frame(spark, tables_dir).where(F.col("temperature_celsius").isNotNull())
+    before = hours.select(
+        "location_id", (F.col("dt") + span * HOUR).alias("dt"), F.col("temperature_celsius").alias("__before")
+    )
+    change = F.floor(F.col("temperature_celsius") - F.col("__before")).cast("int")
+    return (
+        hours.join(before, ["location_id", "dt"])
+        .groupBy("location_id", "time_of_day", change.alias("change_c"))
+        .agg(F.count(F.lit(1)).alias("hours"), F.sum("crimes").alias("crimes"))
+        .withColumn("crimes_per_hour", F.col("crimes") / F.col("hours"))
+    )
+
+
 def serious_crime_share_by_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of part-1 offences among gold crimes per temperature band and weather type."""
     ensure_utc(spark)
@@ -286,3 +314,11 @@ SELECT *, CASE WHEN good_crimes > 0 AND bad_crimes > 0
           CASE WHEN good_crimes > 0 AND bad_crimes > 0
                THEN bad_to_good * exp({Z95} * sqrt(1 / good_crimes + 1 / bad_crimes)) END AS ratio_hi
 FROM q"""
+
+# Reference SQL (DuckDB) for rates by temperature change.
+CRIME_RATE_BY_TEMPERATURE_CHANGE_SQL = OBSERVED_HOURS_SQL + f""",
+t AS (SELECT * FROM hours WHERE temperature_celsius IS NOT NULL)
+SELECT a.location_id, a.time_of_day, CAST(floor(a.temperature_celsius - b.temperature_celsius) AS INTEGER) AS change_c,
+       count(*) AS hours, sum(a.crimes) AS crimes, sum(a.crimes) / count(*) AS crimes_per_hour
+FROM t a JOIN t b ON a.location_id = b.location_id AND a.timestamp_unix = b.timestamp_unix + {CHANGE_HOURS * HOUR}
+GROUP BY ALL"""
