@@ -1,5 +1,6 @@
-"""Repeats over time: crimes that follow an earlier one at the same address, and
-weather hours that were fetched again with revised values.
+"""Repeats over time: crimes that follow an earlier one at the same address,
+weather hours that were fetched again with revised values, and how long after
+its hour each record was fetched.
 
 Both are aggregations that combine map-side; neither orders raw rows of a
 key in one task, so an address or an hour holding a large share of the rows
@@ -70,6 +71,25 @@ def crime_repeat_victimisation_from_tables(
     )
 
 
+def weather_fetch_lag_from_tables(spark: SparkSession, tables_dir: str, late_after: int = REPEAT_WITHIN) -> DataFrame:
+    """Per place: how long after the observed hour its records were fetched.
+
+    The lag is ``fetched_at`` minus ``dt`` in hours over every bronze record
+    with both; ``late_records`` counts those fetched more than ``late_after``
+    seconds (seven days) after their hour, the re-fetches that revise values.
+    """
+    ensure_utc(spark)
+    obs = read_table(spark, tables_dir, "weather_obs").where(F.col("dt").isNotNull() & F.col("fetched_at").isNotNull())
+    lag = F.unix_micros(F.col("fetched_at")) / F.lit(1e6) - F.col("dt")
+    return obs.select("location_id", lag.alias("lag")).groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        (F.min("lag") / 3600).alias("min_lag_h"),
+        (F.avg("lag") / 3600).alias("avg_lag_h"),
+        (F.max("lag") / 3600).alias("max_lag_h"),
+        F.count_if(F.col("lag") > late_after).alias("late_records"),
+    )
+
+
 def weather_refetch_drift_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per place and field: how much records of hours fetched at two or more
     times differ from one another.
@@ -134,3 +154,10 @@ l AS ({_DRIFT_UNPIVOT})
 SELECT location_id, field, count(*) AS refetched_hours, count(spread) AS hours_with_value,
        count(*) FILTER (WHERE spread > 0) AS changed_hours, avg(spread) AS mean_spread, max(spread) AS max_spread
 FROM l GROUP BY ALL"""
+
+# Reference SQL (DuckDB) for fetch lags per place.
+WEATHER_FETCH_LAG_SQL = f"""SELECT location_id, count(*) AS records, min(lag) / 3600 AS min_lag_h, avg(lag) / 3600 AS avg_lag_h,
+       max(lag) / 3600 AS max_lag_h, count(*) FILTER (WHERE lag > {REPEAT_WITHIN}) AS late_records
+FROM (SELECT location_id, epoch_us(fetched_at) / 1e6 - dt AS lag FROM weather_obs
+      WHERE dt IS NOT NULL AND fetched_at IS NOT NULL)
+GROUP BY location_id"""

@@ -85,6 +85,7 @@ CASES = {
     "serious_crime_share_by_weather": (insights.serious_crime_share_by_weather_from_tables, insights.SERIOUS_CRIME_SHARE_BY_WEATHER_SQL),
     "crime_repeat_victimisation": (revisits.crime_repeat_victimisation_from_tables, revisits.CRIME_REPEAT_VICTIMISATION_SQL),
     "weather_refetch_drift": (revisits.weather_refetch_drift_from_tables, revisits.WEATHER_REFETCH_DRIFT_SQL),
+    "weather_fetch_lag": (revisits.weather_fetch_lag_from_tables, revisits.WEATHER_FETCH_LAG_SQL),
 }
 
 # Conflicting copies of one weather record fetched at the same instant may be
