@@ -217,6 +217,42 @@ def weather_slice_coverage_from_tables(spark: SparkSession, tables_dir: str) ->
     return weather_slice_coverage(read_table(spark, tables_dir, "weather_responses"))
 
 
+def slice_gaps(replies: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per requested slice: its on-the-hour instants (half-open span) that bronze lacks.
+
+    Each slice expands to the hours of its span (bounded by the slice
+    width); an anti-join on (place, hour) against bronze keys leaves the
+    missing ones, which are counted per slice.  The join key has one value
+    per hour, so a place holding much of the data does not skew it.  Slices
+    whose every attempt failed are flagged, so they can be re-requested.
+    """
+    keyed = replies.where(
+        F.col("location_id").isNotNull() & F.col("slice_start").isNotNull() & F.col("slice_end").isNotNull()
+    )
+    first = F.col("slice_start") + F.pmod(-F.col("slice_start"), F.lit(HOUR))
+    slices = keyed.groupBy(*SLICE_KEYS).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.bool_or(F.coalesce(reply_ok(), F.lit(False))).alias("fetched_ok"),
+    ).withColumn("first_hour", first)
+    spans = F.col("first_hour") < F.col("slice_end")
+    hours = slices.where(spans).select(
+        *SLICE_KEYS, F.explode(F.sequence("first_hour", F.col("slice_end") - 1, F.lit(HOUR).cast("bigint"))).alias("dt")
+    )
+    have = bronze.where(F.col("dt").isNotNull()).select("location_id", "dt")
+    missing = hours.join(have, ["location_id", "dt"], "left_anti").groupBy(*SLICE_KEYS).agg(
+        F.count(F.lit(1)).alias("missing_hours"), F.min("dt").alias("first_missing"), F.max("dt").alias("last_missing")
+    )
+    expected = F.when(spans, F.floor((F.col("slice_end") - F.col("first_hour") + HOUR - 1) / HOUR)).otherwise(0)
+    return slices.join(missing, SLICE_KEYS, "left").select(
+        *SLICE_KEYS, "attempts", "fetched_ok", expected.cast("bigint").alias("hours"),
+        F.coalesce("missing_hours", F.lit(0).cast("bigint")).alias("missing_hours"), "first_missing", "last_missing",
+    )
+
+
+def weather_fetch_gaps_by_slice_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slice_gaps(read_table(spark, tables_dir, "weather_responses"), read_table(spark, tables_dir, "weather_obs"))
+
+
 # ----------------------------------------------------------------------------
 # Resumable ingestion
 # ----------------------------------------------------------------------------
@@ -358,3 +394,20 @@ d AS (SELECT location_id, count(*) AS distinct_dt, count(*) FILTER (WHERE n > 1)
 SELECT s.location_id, s.slices, s.ok_slices, coalesce(rc.records, 0) AS records, coalesce(d.distinct_dt, 0) AS distinct_dt,
        coalesce(d.repeated_dt, 0) AS repeated_dt, coalesce(d.off_hour_dt, 0) AS off_hour_dt
 FROM s LEFT JOIN rc USING (location_id) LEFT JOIN d USING (location_id)"""
+
+# Reference SQL (DuckDB) for the hours of each requested slice missing from bronze.
+WEATHER_FETCH_GAPS_BY_SLICE_SQL = f"""
+WITH r AS (SELECT *, coalesce({REPLY_OK_SQL}, false) AS ok FROM weather_responses
+           WHERE location_id IS NOT NULL AND slice_start IS NOT NULL AND slice_end IS NOT NULL),
+s AS (SELECT location_id, slice_start, slice_end, count(*) AS attempts, bool_or(ok) AS fetched_ok,
+             slice_start + (((-slice_start) % {HOUR}) + {HOUR}) % {HOUR} AS first_hour
+      FROM r GROUP BY location_id, slice_start, slice_end),
+h AS (SELECT location_id, slice_start, slice_end, unnest(range(first_hour, slice_end, {HOUR})) AS dt
+      FROM s WHERE first_hour < slice_end),
+m AS (SELECT location_id, slice_start, slice_end, count(*) AS missing_hours, min(dt) AS first_missing, max(dt) AS last_missing
+      FROM h WHERE NOT EXISTS (SELECT 1 FROM weather_obs w WHERE w.location_id = h.location_id AND w.dt = h.dt)
+      GROUP BY ALL)
+SELECT s.location_id, s.slice_start, s.slice_end, s.attempts, s.fetched_ok,
+       CASE WHEN first_hour < slice_end THEN (slice_end - first_hour + {HOUR - 1}) // {HOUR} ELSE 0 END AS hours,
+       coalesce(m.missing_hours, 0) AS missing_hours, m.first_missing, m.last_missing
+FROM s LEFT JOIN m USING (location_id, slice_start, slice_end)"""
