@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourwise.operators.hourly import crime_groups, weighted_gold
+from hourwise.operators.hourly import crime_groups, hourly_counts, weighted_gold
 from hourwise.functions.temporal import HOUR
 from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
 from hourwise.plans.dashboards import GOLD_CTE
@@ -24,6 +24,9 @@ Z95 = 1.959963984540054
 # Hours over which a temperature change is measured.
 CHANGE_HOURS = 3
 
+# Width, in percentage points, of the relative-humidity bands.
+HUMIDITY_BAND_WIDTH = 10
+
 # Dry hours this many hours or fewer after a wet observed hour count as
 # the rain's aftermath.
 AFTER_RAIN_HOURS = 3
@@ -223,6 +226,27 @@ def crime_rate_by_temperature_change_from_tables(
     )
 
 
+def crime_rate_by_humidity_band_from_tables(
+    spark: SparkSession, tables_dir: str, width: int = HUMIDITY_BAND_WIDTH
+) -> DataFrame:
+    """Crimes per observed hour by relative-humidity band and temperature label, per place.
+
+    ``humidity_band`` is the lower bound of a ``width``-point band of the
+    kept record's humidity (100% is its own band); hours without a humidity
+    are left out.  Humidity is read from the record that deduplication
+    keeps, so each observed hour counts once.
+    """
+    ensure_utc(spark)
+    observed = observed_hours(read_table(spark, tables_dir, "weather_obs"), {"humidity": "main.humidity"})
+    hours = hourly_counts(observed, crime_silver_rows(spark, tables_dir)).where(F.col("humidity").isNotNull())
+    band = (F.floor(F.col("humidity") / width) * width).cast("int")
+    return (
+        hours.groupBy("location_id", band.alias("humidity_band"), "temp_type")
+        .agg(F.count(F.lit(1)).alias("hours"), F.sum("crimes").alias("crimes"))
+        .withColumn("crimes_per_hour", F.col("crimes") / F.col("hours"))
+    )
+
+
 def serious_crime_share_by_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of part-1 offences among gold crimes per temperature band and weather type."""
     ensure_utc(spark)
@@ -322,3 +346,11 @@ SELECT a.location_id, a.time_of_day, CAST(floor(a.temperature_celsius - b.temper
        count(*) AS hours, sum(a.crimes) AS crimes, sum(a.crimes) / count(*) AS crimes_per_hour
 FROM t a JOIN t b ON a.location_id = b.location_id AND a.timestamp_unix = b.timestamp_unix + {CHANGE_HOURS * HOUR}
 GROUP BY ALL"""
+
+# Reference SQL (DuckDB) for rates by humidity band.
+CRIME_RATE_BY_HUMIDITY_BAND_SQL = OBSERVED_HOURS_SQL.replace(
+    'd.rain."1h" AS rain_mm', 'd.rain."1h" AS rain_mm, d.main.humidity AS humidity'
+) + f"""
+SELECT location_id, CAST(floor(humidity / {HUMIDITY_BAND_WIDTH}) * {HUMIDITY_BAND_WIDTH} AS INTEGER) AS humidity_band, temp_type,
+       count(*) AS hours, sum(crimes) AS crimes, sum(crimes) / count(*) AS crimes_per_hour
+FROM hours WHERE humidity IS NOT NULL GROUP BY ALL"""

@@ -74,29 +74,33 @@ def weather_obs_dedupe(obs: DataFrame) -> DataFrame:
     return latest_per_key(obs.where(F.col("dt").isNotNull()), ["location_id", "dt"], "fetched_at", fetch_tiebreak())
 
 
-def slim_weather(obs: DataFrame) -> DataFrame:
+def slim_weather(obs: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """The bronze columns that labels and the fetch tie-break read, in their original shape.
 
     ``main`` keeps only ``temp`` and ``weather`` only its first element, so
     deduplicating this projection moves far less data while choosing a row
-    with the same values in every column kept.
+    with the same values in every column kept.  ``extra`` maps further output
+    names to bronze fields (such as ``main.humidity``) that a caller needs.
     """
     return obs.select(
         "location_id", "dt", "fetched_at",
         F.when(F.col("main").isNotNull(), F.struct(F.col("main.temp").alias("temp"))).alias("main"),
         "clouds", "rain", "visibility", "wind",
         F.when(F.col("weather").isNotNull(), F.slice(F.col("weather"), 1, 1)).alias("weather"),
+        *[F.col(path).alias(name) for name, path in (extra or {}).items()],
     )
 
 
-def observed_hours(obs: DataFrame) -> DataFrame:
+def observed_hours(obs: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """Deduplicated on-the-hour records, labelled as weather silver labels them.
 
-    Carries the 16 silver columns plus ``dt`` (equal to ``timestamp_unix``) and
-    ``rain_mm``, the hourly rain amount as reported (null when none).
+    Carries the 16 silver columns plus ``dt`` (equal to ``timestamp_unix``),
+    ``rain_mm``, the hourly rain amount as reported (null when none), and the
+    ``extra`` bronze fields of the kept record under their given names.
     """
-    dedup = weather_obs_dedupe(slim_weather(obs)).where(F.pmod(F.col("dt"), F.lit(HOUR)) == 0)
-    return weather_silver(dedup.withColumn("rain_mm", F.col("rain.`1h`")), keep=["rain_mm"]).withColumn(
+    dedup = weather_obs_dedupe(slim_weather(obs, extra)).where(F.pmod(F.col("dt"), F.lit(HOUR)) == 0)
+    keep = ["rain_mm", *(extra or {})]
+    return weather_silver(dedup.withColumn("rain_mm", F.col("rain.`1h`")), keep=keep).withColumn(
         "dt", F.col("timestamp_unix")
     )
 
