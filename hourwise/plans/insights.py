@@ -27,6 +27,9 @@ CHANGE_HOURS = 3
 # Width, in percentage points, of the relative-humidity bands.
 HUMIDITY_BAND_WIDTH = 10
 
+# Beaufort scale: the least wind speed (m/s) of forces 1 to 12; lower speeds are force 0.
+BEAUFORT_LOWER_MS = [0.5, 1.6, 3.4, 5.5, 8.0, 10.8, 13.9, 17.2, 20.8, 24.5, 28.5, 32.7]
+
 # Dry hours this many hours or fewer after a wet observed hour count as
 # the rain's aftermath.
 AFTER_RAIN_HOURS = 3
@@ -247,6 +250,27 @@ def crime_rate_by_humidity_band_from_tables(
     )
 
 
+def beaufort_force(speed: Column) -> Column:
+    """Beaufort force (0 to 12) of a wind speed in m/s; null stays null."""
+    force = F.lit(0)
+    for n, low in enumerate(BEAUFORT_LOWER_MS, start=1):
+        force = F.when(speed >= low, F.lit(n)).otherwise(force)
+    return F.when(speed.isNotNull(), force)
+
+
+def crime_rate_by_wind_band_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crimes per observed hour by Beaufort force of the kept record's wind
+    speed and by time of day, per place; hours without a wind speed are left out."""
+    ensure_utc(spark)
+    observed = observed_hours(read_table(spark, tables_dir, "weather_obs"), {"wind_speed": "wind.speed"})
+    hours = hourly_counts(observed, crime_silver_rows(spark, tables_dir)).where(F.col("wind_speed").isNotNull())
+    return (
+        hours.groupBy("location_id", beaufort_force(F.col("wind_speed")).alias("beaufort"), "time_of_day")
+        .agg(F.count(F.lit(1)).alias("hours"), F.sum("crimes").alias("crimes"))
+        .withColumn("crimes_per_hour", F.col("crimes") / F.col("hours"))
+    )
+
+
 def serious_crime_share_by_weather_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of part-1 offences among gold crimes per temperature band and weather type."""
     ensure_utc(spark)
@@ -354,3 +378,14 @@ CRIME_RATE_BY_HUMIDITY_BAND_SQL = OBSERVED_HOURS_SQL.replace(
 SELECT location_id, CAST(floor(humidity / {HUMIDITY_BAND_WIDTH}) * {HUMIDITY_BAND_WIDTH} AS INTEGER) AS humidity_band, temp_type,
        count(*) AS hours, sum(crimes) AS crimes, sum(crimes) / count(*) AS crimes_per_hour
 FROM hours WHERE humidity IS NOT NULL GROUP BY ALL"""
+
+# Reference SQL (DuckDB) for rates by Beaufort force.
+_BEAUFORT_SQL = "CASE " + " ".join(
+    f"WHEN wind_speed >= {low} THEN {n}" for n, low in reversed(list(enumerate(BEAUFORT_LOWER_MS, start=1)))
+) + " ELSE 0 END"
+CRIME_RATE_BY_WIND_BAND_SQL = OBSERVED_HOURS_SQL.replace(
+    'd.rain."1h" AS rain_mm', 'd.rain."1h" AS rain_mm, d.wind.speed AS wind_speed'
+) + f"""
+SELECT location_id, {_BEAUFORT_SQL} AS beaufort, time_of_day,
+       count(*) AS hours, sum(crimes) AS crimes, sum(crimes) / count(*) AS crimes_per_hour
+FROM hours WHERE wind_speed IS NOT NULL GROUP BY ALL"""

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from hourwise.plans.insights import poisson_interval
+from hourwise.plans.insights import beaufort_force, poisson_interval
 
 
 def _poisson_cdf(k, mu):
@@ -42,3 +42,10 @@ def test_byar_bounds_close_to_exact(spark, k):
     else:
         # Few counts: the approximate lower bound is below the exact one.
         assert 0.0 <= got["lo"] <= want_lo
+
+
+def test_beaufort_force_bounds(spark):
+    speeds = [None, 0.0, 0.49, 0.5, 1.59, 1.6, 7.99, 8.0, 32.69, 32.7, 60.0]
+    df = spark.createDataFrame([(v,) for v in speeds], "speed double")
+    got = [r[0] for r in df.select(beaufort_force(F.col("speed"))).collect()]
+    assert got == [None, 0, 0, 1, 1, 2, 4, 5, 11, 12, 12]

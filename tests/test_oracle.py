@@ -84,6 +84,7 @@ CASES = {
     "area_weather_sensitivity": (insights.area_weather_sensitivity_from_tables, insights.AREA_WEATHER_SENSITIVITY_SQL),
     "crime_rate_by_temperature_change": (insights.crime_rate_by_temperature_change_from_tables, insights.CRIME_RATE_BY_TEMPERATURE_CHANGE_SQL),
     "crime_rate_by_humidity_band": (insights.crime_rate_by_humidity_band_from_tables, insights.CRIME_RATE_BY_HUMIDITY_BAND_SQL),
+    "crime_rate_by_wind_band": (insights.crime_rate_by_wind_band_from_tables, insights.CRIME_RATE_BY_WIND_BAND_SQL),
     "serious_crime_share_by_weather": (insights.serious_crime_share_by_weather_from_tables, insights.SERIOUS_CRIME_SHARE_BY_WEATHER_SQL),
     "crime_repeat_victimisation": (revisits.crime_repeat_victimisation_from_tables, revisits.CRIME_REPEAT_VICTIMISATION_SQL),
     "weather_refetch_drift": (revisits.weather_refetch_drift_from_tables, revisits.WEATHER_REFETCH_DRIFT_SQL),
