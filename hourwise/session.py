@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -41,6 +41,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hourwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared folder and read it back.
+
+    The written table cuts lineage: a lost executor costs at most the tasks it
+    was running, and a plan that uses the table twice computes it once.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of bronze table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
