@@ -37,7 +37,7 @@ REGISTERS, BAND, BASE = 128, 4, 1.001
 # over four standard deviations of an estimate from 128 registers.
 MARGIN = 0.17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 class Shingler:

@@ -29,7 +29,7 @@ CAPACITY = 2048
 SEPARATOR = 0
 # Pieces per bucket of ids, about; bounds the rows of one length that are ranked together.
 BUCKET_ROWS = 5_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 
 
 class WordTokenizer:

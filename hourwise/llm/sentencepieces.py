@@ -34,8 +34,9 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 LONG_WORD = 256
 # Words remembered between batches, and characters handled at once; both bound memory only.
-CACHED_WORDS = 700_000
-CHARS_AT_ONCE = 2_000_000
+CACHED_WORDS = 300_000
+CHARS_AT_ONCE = 1_500_000
+DECODED_AT_ONCE = 256
 _NONE = np.iinfo(np.int64).max
 
 
@@ -52,12 +53,30 @@ class PieceCoder:
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (sp.bos_id(), sp.eos_id()))
         byte_ids = {int(p[1:-1], 16): i for i, p in enumerate(pieces) if sp.is_byte(i)}
 
+        self.surface = [p.replace(SPACE, " ").encode() for p in pieces]
+        for i in range(size):
+            if sp.is_control(i):
+                self.surface[i] = b""
+            elif sp.is_unknown(i):
+                self.surface[i] = " ⁇ ".encode()
+        for b, i in byte_ids.items():
+            self.surface[i] = bytes([b])
+        self.control = {i for i in range(size) if sp.is_control(i)}
+        self.opens_word = {i for i, p in enumerate(pieces) if p.startswith(SPACE) and not special[i]}
+        self.byte_pieces = set(byte_ids.values())
+
+        self._build_merges = lambda: self._merge_tables(pieces, special, -np.array([sp.get_score(i) for i in range(size)]), byte_ids)
+        self.words = None
+
+    # -- encoding ---------------------------------------------------------
+
+    def _merge_tables(self, pieces: list[str], special: list[bool], scores: np.ndarray, byte_ids: dict[int, int]) -> None:
+        size = len(pieces)
         # Symbols are the normal pieces, then characters that only occur inside longer pieces.
         symbols = {p: i for i, p in enumerate(pieces) if not special[i]}
         for c in sorted(set("".join(symbols)) - symbols.keys()):
             symbols[c] = size + len(symbols)
         self.symbols = symbols
-        scores = -np.array([sp.get_score(i) for i in range(size)])
         ranks = np.unique(scores, return_inverse=True)[1]
         pairs = {}
         for piece, whole in list(symbols.items()):
@@ -74,22 +93,10 @@ class PieceCoder:
         self.vocabulary = size
         self.cache: dict[str, bytes] = {}
 
-        self.surface = [p.replace(SPACE, " ").encode() for p in pieces]
-        for i in range(size):
-            if sp.is_control(i):
-                self.surface[i] = b""
-            elif sp.is_unknown(i):
-                self.surface[i] = " ⁇ ".encode()
-        for b, i in byte_ids.items():
-            self.surface[i] = bytes([b])
-        self.control = {i for i in range(size) if sp.is_control(i)}
-        self.opens_word = {i for i, p in enumerate(pieces) if p.startswith(SPACE) and not special[i]}
-        self.byte_pieces = set(byte_ids.values())
-
-    # -- encoding ---------------------------------------------------------
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text between the begin and end id."""
+        if self.words is None:
+            self._build_merges()
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
@@ -285,8 +292,8 @@ def piece_ids(spark: SparkSession, text: Column | str, model_path: str) -> Colum
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = PieceCoder(model.value)
         for batch in batches:
-            texts = [t or "" for t in batch]
-            yield pd.Series([ids for part in in_portions(texts) for ids in coder.encode(part)], dtype=object)
+            for part in in_portions([t or "" for t in batch]):
+                yield pd.Series(coder.encode(part), dtype=object)
 
     # Nondeterministic to the planner only, so that a column used twice is computed once.
     return encoded.asNondeterministic()(text)
@@ -301,7 +308,9 @@ def piece_text(spark: SparkSession, ids: Column | str, model_path: str) -> Colum
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = PieceCoder(model.value)
         for batch in batches:
-            yield pd.Series([None if ids is None else coder.decode(ids) for ids in batch], dtype=object)
+            for i in range(0, len(batch), DECODED_AT_ONCE):
+                part = batch[i:i + DECODED_AT_ONCE]
+                yield pd.Series([None if ids is None else coder.decode(ids) for ids in part], dtype=object)
 
     return decoded.asNondeterministic()(ids)
 
