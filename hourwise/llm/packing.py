@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ CAPACITY = 2048
 SEPARATOR = 0
 # Pieces per bucket of ids, about; bounds the rows of one length that are ranked together.
 BUCKET_ROWS = 5_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+# Marks that end a word without joining it.
+_MARKS = ".,;:!?%$#&*|"
 
 
 class WordTokenizer:
@@ -50,12 +53,20 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        # Letters are lower-cased by the tokenizer and never join a mark after them, so many new words share a stem.
+        parts = {}
+        for w in set(chain.from_iterable(split)).difference(known):
+            stem = w.rstrip(_MARKS)
+            parts[w] = (stem.lower(), w[len(stem):]) if stem.isascii() and stem.isalpha() else (w, "")
+        new = list({p for pair in parts.values() for p in pair if p not in known})
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            known[w] = np.array(e.ids, "<u4").tobytes()
+        for w, (stem, marks) in parts.items():
+            known[w] = known[stem] + known[marks]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def token_pieces(

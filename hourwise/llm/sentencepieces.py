@@ -21,6 +21,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -100,7 +101,7 @@ class PieceCoder:
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        new = list({w for words in split for w in words if w not in self.cache})
+        new = list(set(chain.from_iterable(split)).difference(self.cache))
         if new:
             self.cache.update(zip(new, self._merged(new)))
         known = self.cache.__getitem__
