@@ -7,7 +7,7 @@ nodes can only hold a linked pair if their centres are no farther apart than
 both radii and the link distance.  All other pairs of nodes are skipped; what
 is left is compared exactly, in double precision, block by block.
 
-The level is the one that leaves the fewest comparisons on the sample.
+The level is the one expected to cost least, judged on the sample.
 Vectors without any structure cannot be pruned by distances: they end up in
 one node, whose blocks are all compared.
 
@@ -28,6 +28,8 @@ from hourwise.session import ship_code_by_value, staged, table_path
 
 SAMPLE = 2048
 BLOCK = 4096
+# Sending a vector to one more block costs about as much as so many comparisons.
+COPY_COST = 2000
 _ROWS = 512
 
 
@@ -62,20 +64,25 @@ def _near_nodes(centres: np.ndarray, radii: np.ndarray, reach: float) -> np.ndar
     return _distances(centres, centres) <= radii[:, None] + radii[None, :] + reach + 1e-9
 
 
-def best_centres(sample: np.ndarray, reach: float) -> np.ndarray:
-    """Centres of the level that leaves the fewest comparisons between sampled vectors."""
-    best, least = sample[:1], float(len(sample)) ** 2
-    for level in nested_centres(sample)[1:]:
-        centres = sample[level]
-        apart = _distances(sample, centres)
+def best_centres(sample: np.ndarray, reach: float, total: int, block: int) -> np.ndarray:
+    """Centres of the level expected to cost least for ``total`` vectors.
+
+    Half of the sample gives the centres, the other half shows how far from
+    them other vectors lie.
+    """
+    given, others = sample[::2], sample[1::2] if len(sample) > 1 else sample
+    best, least = given[:1], np.inf
+    for level in nested_centres(given):
+        centres = given[level]
+        apart = _distances(others, centres)
         node, own = apart.argmin(axis=1), apart.min(axis=1)
-        radii, counts = np.zeros(len(level)), np.bincount(node, minlength=len(level))
+        radii = np.full(len(level), np.median(own))
         np.maximum.at(radii, node, own)
-        # A node's vectors outside the sample lie about as far out as those inside it.
-        radii = np.maximum(radii, np.median(own))
-        work = counts @ _near_nodes(centres, radii, reach) @ counts
-        if work < least / 2:
-            best, least = centres, work
+        near = _near_nodes(centres, radii, reach)
+        rows = np.bincount(node, minlength=len(level)) * (total / len(others))
+        cost = rows @ near @ rows + COPY_COST * rows @ near @ np.ceil(np.maximum(rows, 1) / block)
+        if cost < least:
+            best, least = centres, cost
     return best
 
 
@@ -147,7 +154,7 @@ def near_duplicate_vectors(
     share = min(1.0, SAMPLE / max(total, 1))
     sampled = classes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("v").limit(2 * SAMPLE).collect()
     reach = float(np.sqrt(2 - 2 * cosine))
-    centres = best_centres(_units([r.v for r in sampled]), reach) if sampled else np.zeros((1, length or 1))
+    centres = best_centres(_units([r.v for r in sampled]), reach, total, block) if sampled else np.zeros((1, length or 1))
     cover = spark.sparkContext.broadcast(centres)
 
     @F.pandas_udf("node int, distance double, v binary")
