@@ -36,9 +36,7 @@ SEASON_OTHERWISE = "fall"
 # description; the first keyword contained in it decides the category.
 CRIME_CATEGORY_RULES = (
     ("BURGLARY", "Burglary"),
-    ("BURGLARY, ATTEMPTED", "Burglary"),
     ("PICKPOCKET", "Pickpocket"),
-    ("PICKPOCKET, ATTEMPT", "Pickpocket"),
     ("PURSE SNATCHING", "Pickpocket"),
 )
 

@@ -84,7 +84,7 @@ def floor_to_hour(ts: str | Column) -> Column:
 
 def timestamp_to_epoch(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00 UTC; zone-less values are read as UTC wall clocks."""
-    return F.unix_seconds(F.to_utc_timestamp(_col(ts).cast("timestamp_ntz").cast("timestamp"), "UTC"))
+    return F.unix_seconds(F.from_utc_timestamp(_col(ts).cast("timestamp"), F.current_timezone()))
 
 
 def floor_epoch_to_hour(epoch_seconds: str | Column) -> Column:

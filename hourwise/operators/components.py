@@ -1,27 +1,17 @@
-"""Connected components of grid cells, as distributed label propagation.
-
-Each cell starts labelled with itself.  Every round, a cell takes the
-smallest label among itself and its eight neighbours (an equi-join on the
-neighbour's coordinates), then jumps to the label of its label, which
-shortcuts long chains so the number of rounds grows with the logarithm of a
-component's diameter rather than with the diameter.  Rounds repeat until no
-label changes; each round's labels are checkpointed to the shared folder so
-lineage stays short and a lost executor costs one round at most.
-"""
+"""Connected areas of grid cells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_OFFSETS = [(dl, dn) for dl in (-1, 0, 1) for dn in (-1, 0, 1) if (dl, dn) != (0, 0)]
-
+from hourwise.operators.graph import connected_components
 
-def _label(lat: str, lon: str):
-    return F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+# Half of the eight directions; edges have none.
+_OFFSETS = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
 
-def connected_cells(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_cells(cells: DataFrame) -> DataFrame:
     """Components of (location_id, cell_lat, cell_lon, crimes) under 8-adjacency.
 
     Returns each cell with component_lat/component_lon (the component's
@@ -29,62 +19,22 @@ def connected_cells(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
     component_crimes.
     """
     base = cells.select("location_id", "cell_lat", "cell_lon", "crimes").checkpoint()
+    cell = F.struct("location_id", "cell_lat", "cell_lon")
     offsets = F.array(*[F.struct(F.lit(a).alias("dlat"), F.lit(b).alias("dlon")) for a, b in _OFFSETS])
-    # Directed neighbour pairs: each cell proposes its eight neighbours, and
-    # the proposals that are hot cells become edges; built once, reused by
-    # every round.
-    edges = (
-        base.select("location_id", "cell_lat", "cell_lon", F.explode(offsets).alias("o"))
-        .select(
-            "location_id", "cell_lat", "cell_lon",
-            (F.col("cell_lat") + F.col("o.dlat")).alias("n_lat"),
-            (F.col("cell_lon") + F.col("o.dlon")).alias("n_lon"),
-        )
-        .join(
-            base.select("location_id", F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon")),
-            ["location_id", "n_lat", "n_lon"],
-        )
-        .checkpoint()
+    beside = F.struct(
+        "location_id", (F.col("cell_lat") + F.col("o.dlat")).alias("cell_lat"), (F.col("cell_lon") + F.col("o.dlon")).alias("cell_lon")
+    )
+    node = base.select(cell.alias("node"), "crimes")
+    edges = base.select("*", F.explode(offsets).alias("o")).select(cell.alias("a"), beside.alias("b"))
+    edges = edges.join(node.select(F.col("node").alias("b")), "b", "left_semi")
+    placed = node.join(connected_components(edges, "a", "b"), "node", "left").select(
+        "node", "crimes", F.coalesce("component", "node").alias("component")
     )
-    labels = base.select("location_id", "cell_lat", "cell_lon", _label("cell_lat", "cell_lon").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neigh = edges.join(
-            labels.select("location_id", F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"), F.col("label").alias("nl")),
-            ["location_id", "n_lat", "n_lon"],
-        ).groupBy("location_id", "cell_lat", "cell_lon").agg(F.min("nl").alias("nl"))
-        hooked = labels.join(neigh, ["location_id", "cell_lat", "cell_lon"], "left").select(
-            "location_id", "cell_lat", "cell_lon",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-        )
-        # Pointer jumping: adopt the label currently held by the label cell.
-        jumped = hooked.alias("h").join(
-            hooked.select(
-                "location_id", F.col("cell_lat").alias("l_lat"), F.col("cell_lon").alias("l_lon"), F.col("label").alias("ll")
-            ).alias("j"),
-            (F.col("h.location_id") == F.col("j.location_id"))
-            & (F.col("h.label.lat") == F.col("j.l_lat"))
-            & (F.col("h.label.lon") == F.col("j.l_lon")),
-            "left",
-        ).select(
-            F.col("h.location_id").alias("location_id"), "cell_lat", "cell_lon",
-            F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"),
-        ).checkpoint()
-        changed = (
-            jumped.alias("a")
-            .join(labels.alias("b"), ["location_id", "cell_lat", "cell_lon"])
-            .where(F.col("a.label") != F.col("b.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    comp = labels.join(base, ["location_id", "cell_lat", "cell_lon"])
-    sizes = comp.groupBy("location_id", "label").agg(
+    sizes = placed.groupBy("component").agg(
         F.count(F.lit(1)).alias("component_cells"), F.sum("crimes").alias("component_crimes")
     )
-    return comp.join(sizes, ["location_id", "label"]).select(
-        "location_id", "cell_lat", "cell_lon", "crimes",
-        F.col("label.lat").alias("component_lat"), F.col("label.lon").alias("component_lon"),
+    return placed.join(sizes, "component").select(
+        "node.*", "crimes",
+        F.col("component.cell_lat").alias("component_lat"), F.col("component.cell_lon").alias("component_lon"),
         "component_cells", "component_crimes",
     )

@@ -24,7 +24,7 @@ _HOT = "__hot"
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
     """Keys of ``df`` with more than ``hot_key_rows`` rows."""
     return (
-        df.where(F.greatest(*[F.col(k).isNotNull() for k in keys]))
+        df.dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__rows") > hot_key_rows)

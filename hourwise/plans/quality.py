@@ -93,7 +93,8 @@ def crime_bronze_validation(reports: DataFrame, codes: DataFrame) -> DataFrame:
     # the shuffle carries three columns instead of every column; two rows
     # that agree on all three but differ elsewhere would need a hash
     # collision (odds about 2^-64).
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in reports.columns])
+    # Null flags take part, since the hash itself skips nulls.
+    row_hash = F.xxhash64(*[x for c in reports.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())])
     dup = (
         reports.groupBy(F.col("dr_no"), F.col("ingested_at"), row_hash.alias("__row"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -149,7 +150,7 @@ def description_variants_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def late_reports(silver: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
     """Crime silver rows that reached bronze more than ``late_after`` seconds after the crime."""
-    lag = F.unix_seconds(F.col("ingested_at")) - F.col("timestamp_unix")
+    lag = F.unix_micros(F.col("ingested_at")) / 1_000_000 - F.col("timestamp_unix")
     return silver.where(F.col("timestamp").isNotNull() & (lag > late_after)).select(
         "dr_no", "ingested_at", "timestamp", F.floor(lag / DAY).cast("bigint").alias("lateness_days")
     )

@@ -102,3 +102,15 @@ def test_struct_flatten(spark):
     df = spark.createDataFrame([(1, (280.0, 3), (7,))], "dt bigint, main struct<temp:double,x:int>, clouds struct<all:bigint>")
     out = struct_flatten(df, {"dt": "timestamp_unix", "main.temp": "temperature", "clouds.all": "cloudiness"})
     assert out.columns == ["timestamp_unix", "temperature", "cloudiness"] and tuple(out.first()) == (1, 280.0, 7)
+
+
+def test_timestamp_to_epoch_reads_the_wall_clock_as_utc(spark):
+    from hourwise.functions.temporal import timestamp_to_epoch
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = spark.sql("SELECT timestamp'1970-01-02 00:00:00' AS t").select(timestamp_to_epoch("t").alias("e")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.e == 86400
