@@ -35,7 +35,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     ).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
     rows = staged(rows, "sizes")
     cell = ["range", "same", "part"]
-    # Ranges of hashes are further dealt by the ids of frequent texts' rows, so none holds a hot text whole.
+    # A range holds cells, not rows: of a frequent text there are at most SPREAD.
     ranged = rows.withColumn("range", F.floor(F.shiftrightunsigned("same", 1) / F.lit(2.0**63 / RANGES)))
     cells = ranged.groupBy(*cell).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
