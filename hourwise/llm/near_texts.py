@@ -15,9 +15,10 @@ documents link when the Jaccard similarity of their sets reaches a threshold.
 4. *Verify.*  What is left is decided on the full sets.
 
 Documents with equal sets are one class with one sketch.  Buckets are not
-expanded into pairs: first each member meets the bucket's smallest document,
-then only members that are still in different components meet.  So every pair
-of a bucket is either tested or already joined through others.
+expanded into pairs: first each member meets the bucket's most central document,
+then members that are still in different components meet if they share enough
+of their differences from it.  So every pair of a bucket is tested, already
+joined through others, or provably too different.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourwise.operators.graph import connected_components
@@ -141,16 +142,27 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """bucket, its smallest id, and each of its members, for buckets of two or more."""
+    """bucket, id, size and the number of members, for buckets of two or more."""
     width = 2 * BAND
     bands = F.array(*[
         F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(REGISTERS // BAND)
     ])
     rows = classes.select("id", "size", F.explode(bands).alias("bucket"))
-    shared = rows.groupBy("bucket").agg(
-        F.min(F.struct("id", "size")).alias("hub"), F.count(F.lit(1)).alias("members")
-    ).where("members > 1").drop("members")
-    return rows.join(shared, "bucket")
+    return rows.join(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "bucket")
+
+
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Each member of a bucket beside the bucket's hub: columns a, b, size_a, size_b.
+
+    The hub is the member that meets most others over all its buckets.  In a
+    group of edited copies that is one of the least edited, which more of the
+    others link with than with any other copy.
+    """
+    met = buckets.groupBy("id").agg(F.sum("members").alias("met"))
+    hubs = buckets.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id", "size")).alias("hub"))
+    return buckets.join(hubs, "bucket").where("id != hub.id").select(
+        F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b")
+    )
 
 
 def _similar_size(a: str, b: str, threshold: int):
@@ -185,6 +197,56 @@ def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, threshold:
     return counted.where(100 * F.col("common") >= threshold * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
 
 
+def _alike_beside_hub(met: DataFrame, so_far: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of documents that met the same hub, are not connected yet and may still link.
+
+    Two sets that both lie near a hub's set can only be alike if they differ
+    from it in the same shingles.  How many differences they must share follows
+    from the sizes of both sets and of their differences, so they share one of
+    the rarest few, and only documents that do are paired.
+    """
+    connected = met.join(so_far.withColumnRenamed("node", "b"), "b", "left").withColumn(
+        "component", F.coalesce("component", "b")
+    )
+    parted = connected.groupBy("a").agg(
+        F.min("component").alias("least"), F.max("component").alias("greatest")
+    ).where("least != greatest").select("a")
+
+    @F.pandas_udf("array<bigint>")
+    def differences(a: pd.Series, b: pd.Series) -> pd.Series:
+        read = lambda x: np.frombuffer(x, np.int64)
+        return pd.Series([np.setxor1d(read(x), read(y), assume_unique=True) for x, y in zip(a, b)], dtype=object)
+
+    side = lambda end: sets.select(F.col("id").alias(end), F.col("shingles").alias(f"shingles_{end}"))
+    differing = connected.join(parted, "a").join(side("a"), "a").join(side("b"), "b").select(
+        F.col("a").alias("hub"), F.col("b").alias("id"), F.col("size_a").alias("hub_size"), F.col("size_b").alias("size"),
+        "component", differences("shingles_a", "shingles_b").alias("d"),
+    )
+    each = staged(differing.select("*", F.size("d").alias("n"), F.explode("d").alias("x")).drop("d"), "differences")
+    counts = each.groupBy("hub", "x").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    rarest_first = Window.partitionBy("hub", "id").orderBy(F.coalesce("holders", F.lit(1)), "x")
+    placed = each.join(counts, ["hub", "x"], "left").withColumn("place", F.row_number().over(rarest_first))
+    # Linked sets differ in at most this share of their summed sizes.
+    share = (100 - threshold) / (100 + threshold)
+    # One of two unconnected documents is not linked with the hub, so it differs by more than that from it.
+    far = F.col("n") > share * (F.col("size") + F.col("hub_size"))
+    least_shared = F.when(far, F.col("n") - share * (F.col("size") + F.col("hub_size"))).otherwise(
+        F.col("n") + share * (F.col("hub_size") - F.col("size"))
+    ) / 2
+    rare = staged(
+        placed.where((F.col("holders") > 1) & (F.col("place") <= F.col("n") - least_shared + 1 + 1e-6))
+        .select("hub", "x", "id", "size", "component", "n", "place", far.alias("far")),
+        "rare-differences",
+    )
+    one = rare.where("far").select("hub", "x", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "component", "n", "place")])
+    other = rare.select("hub", "x", "far", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "component", "n", "place")])
+    shared = (F.col("n_a") + F.col("n_b") - share * (F.col("size_a") + F.col("size_b"))) / 2 - 1 - 1e-6
+    return one.join(other, ["hub", "x"]).where(
+        (F.col("component_a") != F.col("component_b")) & (~F.col("far") | (F.col("id_a") < F.col("id_b")))
+        & (F.col("place_a") <= F.col("n_a") - shared) & (F.col("place_b") <= F.col("n_b") - shared)
+    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b").distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: int = 80
 ) -> DataFrame:
@@ -208,32 +270,10 @@ def near_duplicate_groups(
     in_buckets = buckets.select("id").distinct()
     sets = staged(_shingle_sets(docs.join(in_buckets, "id", "left_semi"), words), "shingle-sets")
 
-    hub_pairs = buckets.select(
-        F.col("hub.id").alias("a"), F.col("id").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b")
-    ).where((F.col("a") != F.col("b")) & _similar_size("size_a", "size_b", threshold)).distinct()
-    links = staged(_verified(hub_pairs, classes, sets, threshold), "links")
+    met = staged(_hub_pairs(buckets).distinct(), "hub-pairs")
+    links = staged(_verified(met.where(_similar_size("size_a", "size_b", threshold)), classes, sets, threshold), "links")
     so_far = connected_components(links, "a", "b")
-
-    placed = staged(
-        buckets.select("bucket", "id", "size").join(so_far.withColumnRenamed("node", "id"), "id", "left")
-        .select("bucket", "id", "size", F.coalesce("component", "id").alias("component")),
-        "placed-buckets",
-    )
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")
-    ).where("parts > 1").select("bucket", F.col("main.component").alias("main"))
-    several = placed.join(mixed, "bucket")
-    outside = several.where("component != main").select(
-        "bucket", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a")
-    )
-    everyone = several.select(
-        "bucket", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), "main"
-    )
-    apart = outside.join(everyone, "bucket").where(
-        (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & _similar_size("size_a", "size_b", threshold)
-    ).select("a", "b", "size_a", "size_b").distinct()
+    apart = _alike_beside_hub(met, so_far, sets, threshold).where(_similar_size("size_a", "size_b", threshold))
     more = staged(_verified(apart, classes, sets, threshold), "links")
     component = connected_components(links.union(more), "a", "b")
 

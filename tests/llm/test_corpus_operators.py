@@ -56,6 +56,24 @@ def test_near_texts_match_brute_force(spark, texts):
     assert got == {i: (len(s), rows[g][0], rows[g][0] == i) for (i, _), s, g in zip(rows, sets, group)}
 
 
+def test_many_edited_copies_match_brute_force(spark):
+    # Made-up copies of one text, from barely to heavily edited; edits recur, so some copies link only with each other.
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(90)]
+    texts = []
+    for i in range(220):
+        words = list(base)
+        for at in rng.choice(90, rng.integers(1, 16), replace=False):
+            words[at] = f"edit{at}x{rng.integers(3)}"
+        texts.append((i, " ".join(words)))
+    found = near_texts.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=2)
+    sets = [set(zip(t.split(), t.split()[1:])) for _, t in texts]
+    linked = [[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets]
+    group = components(len(sets), lambda i, j: linked[i][j])
+    assert len(set(group)) > 10
+    assert {r.id: r.component for r in found.collect()} == dict(enumerate(group))
+
+
 def test_pieces_equal_the_library(spark, texts):
     from sentencepiece import SentencePieceProcessor
 
