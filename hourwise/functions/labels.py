@@ -43,9 +43,6 @@ CRIME_CATEGORY_RULES = (
 # Victim age bands for known ages 1 to 120.
 AGE_BANDS = (("1-17", 1, 17), ("18-29", 18, 29), ("30-44", 30, 44), ("45-64", 45, 64), ("65+", 65, 120))
 
-# Hourly rain bands in mm: 0 dry, below 2.5 light, below 7.6 moderate, else heavy.
-RAIN_BANDS = (("dry", None, 0.0), ("light", 0.0, 2.5), ("moderate", 2.5, 7.6), ("heavy", 7.6, None))
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -1,31 +1,65 @@
 """Keyed merges into a Parquet table laid out in hash buckets.
 
-The target is partitioned by ``bucket = pmod(xxhash64(keys), buckets)``.  A
-merge reads only the buckets its batch touches (a partition filter built
-from the touched bucket ids), resolves
-each key with ``newest_wins_merge``, stages the merged buckets, and swaps
-them in with a dynamic partition overwrite, so the cost of a merge grows
-with the batch, not with the target.  Replaying a batch changes nothing:
+The target is partitioned by ``buckets``, the number of buckets it was made
+with, and ``bucket = pmod(xxhash64(keys), buckets)``.  A merge reads only the
+buckets its batch touches (a partition filter built from the touched bucket
+ids), resolves each key with ``newest_wins_merge``, stages the merged buckets,
+and swaps them in with a dynamic partition overwrite, so the cost of a merge
+grows with the batch, not with the target.  Replaying a batch changes nothing:
 an update must be strictly newer than the target row to replace it.
+
+Before the swap the staged buckets are renamed to ``_<name>.merging`` beside
+the target.  A run that ends during the swap leaves them there, and the next
+merge or read finishes the swap first, so no row is lost.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.operators.latest import latest_per_key, newest_wins_merge
-from hourwise.sources.sinks import discard_staging, path_exists, stage_layer
+from hourwise.sources.sinks import discard_staging, path_exists, rename, stage_layer
 
 BUCKET = "bucket"
+BUCKETS = "buckets"
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _swap_in(spark: SparkSession, staging: str, target: str) -> None:
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKETS, BUCKET)
+        .parquet(target)
+    )
+
+
+def _merging(target: str) -> str:
+    head, _, name = target.rstrip("/").rpartition("/")
+    return f"{head}/_{name}.merging"
+
+
+def finish_interrupted_merge(spark: SparkSession, target: str) -> bool:
+    """Swap in the buckets an interrupted merge left beside ``target``; whether there were any.
+
+    The left-over folder is kept under another name, since another run made it.
+    """
+    left = _merging(target)
+    if not path_exists(spark, left):
+        return False
+    _swap_in(spark, left, target)
+    rename(spark, left, f"{left}-finished-{uuid.uuid4().hex[:12]}")
+    return True
+
+
 def merge_into(
     spark: SparkSession,
     target: str,
@@ -35,33 +69,38 @@ def merge_into(
     buckets: int = 64,
     tiebreak=(),
 ) -> int:
-    """Merge ``updates`` into the bucketed Parquet table at ``target``; returns rows staged."""
-    batch = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    if path_exists(spark, target):
+    """Merge ``updates`` into the bucketed Parquet table at ``target``; returns rows staged.
+
+    ``buckets`` counts for a new table only; an existing one keeps its own
+    number.  One merge at a time may run on a table.
+    """
+    finish_interrupted_merge(spark, target)
+    current = spark.read.parquet(target) if path_exists(spark, target) else None
+    if current is not None:
+        buckets = current.select(BUCKETS).first()[0]
+    batch = updates.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(keys, buckets))
+    if current is not None:
         # The touched bucket ids (at most ``buckets`` integers) become a
         # partition filter, so only those bucket folders are read.
         touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-        merged = newest_wins_merge(current.select(*batch.columns), batch, keys, version, tiebreak)
+        old = current.where(F.col(BUCKET).isin(touched))
+        merged = newest_wins_merge(old.select(*batch.columns), batch, keys, version, tiebreak)
     else:
         merged = latest_per_key(batch, keys, version, tiebreak)
-    # One task per bucket writes it, so a merge adds one file per touched
-    # bucket; size ``buckets`` so a bucket holds about a file's worth of rows.
-    staged = stage_layer(merged.repartition(F.col(BUCKET)), target, "parquet", partition_by=[BUCKET], allow_empty=True)
-    try:
-        if staged.rows:
-            (
-                spark.read.parquet(staged.staging)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(target)
-            )
-    finally:
+    # Rebalancing gives a small bucket one task and a large one several.
+    staged = stage_layer(
+        merged.hint("rebalance", F.col(BUCKET)), target, "parquet", partition_by=[BUCKETS, BUCKET], allow_empty=True
+    )
+    if not staged.rows:
         discard_staging(spark, staged.staging)
+        return 0
+    rename(spark, staged.staging, _merging(target))
+    _swap_in(spark, _merging(target), target)
+    discard_staging(spark, _merging(target))
     return staged.rows
 
 
 def read_merged(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """The merged table without its bucket column."""
+    """The merged table without its bucket columns."""
+    finish_interrupted_merge(spark, target)
     return spark.read.parquet(target).select(*[f"`{c}`" for c in columns])

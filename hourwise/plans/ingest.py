@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from hourwise.functions.temporal import DAY, HOUR
 from hourwise.functions.text import redact_api_key
 from hourwise.schemas import WEATHER_RECORD_DDL
-from hourwise.session import ensure_utc
+from hourwise.session import ensure_utc, table_path
 from hourwise.sources.sinks import StagedLayer, _fs, discard_staging, publish, stage_layer
-from hourwise.sources.tables import read_table
+from hourwise.sources.tables import read_table, require_non_empty
 
 # The first hour ever fetched: 2023-12-01 00:00 UTC.
 DEFAULT_START = 1701388800
@@ -70,8 +70,13 @@ def fetch_request_table_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def reply_list() -> Column:
-    """The ``list`` array of a reply body as raw JSON texts; null unless the body is an object holding an array ``list``."""
-    return F.from_json(F.col("body"), "list array<string>").getField("list")
+    """The ``list`` array of a reply body as raw JSON texts; null unless the body is one object holding an array ``list``.
+
+    The body is read as the only element of an array, so text after the
+    object makes it unreadable or a second element.
+    """
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<struct<list:array<string>>>")
+    return F.when(F.size(bodies) == 1, F.get(bodies, 0).getField("list"))
 
 
 def reply_ok() -> Column:
@@ -105,8 +110,11 @@ def failed_attempts(replies: DataFrame) -> DataFrame:
 
 
 def weather_bronze_ingest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze records of all counted replies; fails when no reply counts."""
     ensure_utc(spark)
-    return bronze_records(read_table(spark, tables_dir, "weather_responses"))
+    replies = read_table(spark, tables_dir, "weather_responses")
+    require_non_empty(replies.where(reply_ok()), f"counted replies of {table_path(tables_dir, 'weather_responses')}")
+    return bronze_records(replies)
 
 
 def run_weather_bronze(replies: DataFrame, out_path: str) -> tuple[StagedLayer, DataFrame]:
@@ -253,6 +261,16 @@ def weather_fetch_gaps_by_slice_from_tables(spark: SparkSession, tables_dir: str
     return slice_gaps(read_table(spark, tables_dir, "weather_responses"), read_table(spark, tables_dir, "weather_obs"))
 
 
+def slice_refetch_plan(replies: DataFrame, bronze: DataFrame, locations: DataFrame) -> DataFrame:
+    """Requests worth sending again: slices without a counted reply or with hours missing from bronze."""
+    gaps = slice_gaps(replies, bronze).where(~F.col("fetched_ok") | (F.col("missing_hours") > 0))
+    return fetch_request_table(gaps.select(*SLICE_KEYS), locations.select("location_id", "lat", "lon").distinct())
+
+
+def slice_refetch_plan_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slice_refetch_plan(*[read_table(spark, tables_dir, t) for t in ("weather_responses", "weather_obs", "locations")])
+
+
 # ----------------------------------------------------------------------------
 # Resumable ingestion
 # ----------------------------------------------------------------------------
@@ -411,3 +429,9 @@ SELECT s.location_id, s.slice_start, s.slice_end, s.attempts, s.fetched_ok,
        CASE WHEN first_hour < slice_end THEN (slice_end - first_hour + {HOUR - 1}) // {HOUR} ELSE 0 END AS hours,
        coalesce(m.missing_hours, 0) AS missing_hours, m.first_missing, m.last_missing
 FROM s LEFT JOIN m USING (location_id, slice_start, slice_end)"""
+
+SLICE_REFETCH_PLAN_SQL = f"""
+SELECT g.location_id, l.lat, l.lon, 'hour' AS type, g.slice_start AS start, g.slice_end AS "end"
+FROM ({WEATHER_FETCH_GAPS_BY_SLICE_SQL}) g
+JOIN (SELECT DISTINCT location_id, lat, lon FROM locations) l USING (location_id)
+WHERE NOT g.fetched_ok OR g.missing_hours > 0"""

@@ -10,7 +10,7 @@ from hourwise.plans.crime import CRIME_SILVER_COLUMNS, CRIME_SILVER_SQL, crime_s
 from hourwise.plans.gold import HOT_HOUR_ROWS, hourly_join
 from hourwise.plans.weather import WEATHER_SILVER_COLUMNS, WEATHER_SILVER_SQL, weather_silver
 from hourwise.session import ensure_utc, run_dir, table_path
-from hourwise.sources.sinks import discard_staging, publish, replace_layer, stage_layer
+from hourwise.sources.sinks import discard_staging, publish, publish_together, restore_interrupted, stage_layer
 from hourwise.sources.tables import read_table, require_non_empty
 
 GOLD_PARTITIONS = ["year", "month"]
@@ -35,6 +35,8 @@ def layers_full_refresh(
     staged are they renamed into place.  Returns gold as written.
     """
     ensure_utc(spark)
+    for out in (weather_out, crime_out, gold_out):
+        restore_interrupted(spark, out)
     require_non_empty(weather_bronze, weather_name)
     require_non_empty(crime_bronze, crime_name)
     staged = []
@@ -49,8 +51,7 @@ def layers_full_refresh(
         for s in staged:
             discard_staging(spark, s.staging)
         raise
-    for s in staged:
-        publish(spark, s)
+    publish_together(spark, staged)
     return spark.read.parquet(gold_out)
 
 
@@ -76,8 +77,8 @@ def write_gold_partitioned(gold: DataFrame, out: str) -> DataFrame:
     """
     spark = gold.sparkSession
     ordered = gold.repartitionByRange("year", "month", "location_id", "timestamp_unix")
-    replace_layer(ordered, out, partition_by=GOLD_PARTITIONS)
-    return spark.read.parquet(out).select(*[f"`{c}`" for c in gold.columns])
+    publish(spark, stage_layer(ordered, out, partition_by=GOLD_PARTITIONS, allow_empty=True))
+    return spark.read.schema(gold.schema).parquet(out).select(*[f"`{c}`" for c in gold.columns])
 
 
 def gold_partitioned_write_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

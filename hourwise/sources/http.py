@@ -4,7 +4,7 @@ Requests are a DataFrame; ``repartition(concurrency)`` bounds how many tasks
 call the API at once, and each task sends its requests one after another
 with a timeout.  The transport is a plain callable so it can be swapped (a
 stub in tests, a session with retries in production).  The API key is
-passed in only when sending and is removed from every stored error text.
+passed in only when sending and is removed from every stored error and body.
 """
 
 from __future__ import annotations
@@ -68,8 +68,8 @@ def fetch_replies(
 
     ``requests`` has location_id, lat, lon, type, start, end.  The reply
     rows carry the slice bounds, the attempt number, the fetch time, the
-    HTTP status (null for a transport failure), the redacted error text and
-    the body as received.  Stage the result (write it) before using it more
+    HTTP status (null for a transport failure), the error text and the body,
+    both without the API key.  Stage the result (write it) before using it more
     than once: every action on it would call the API again.
     """
     if concurrency < 1:
@@ -85,7 +85,7 @@ def fetch_replies(
                 status, body, error = transport(url, params, timeout)
                 rows.append(
                     (int(r.location_id), int(r.start), int(r.end), attempt, pd.Timestamp.now(tz="UTC"),
-                     None if status is None else int(status), redact(error, api_key), body)
+                     None if status is None else int(status), redact(error, api_key), redact(body, api_key))
                 )
             yield pd.DataFrame(
                 rows,

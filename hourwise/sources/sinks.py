@@ -44,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename(spark: SparkSession, source: str, to: str) -> None:
+    fs, p = _fs(spark, source)
+    if not fs.rename(p, spark._jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"could not rename {source} to {to}")
+
+
 def _sibling(path: str, tag: str) -> str:
     head, _, name = path.rstrip("/").rpartition("/")
     return f"{head}/_{name}.{tag}-{uuid.uuid4().hex[:12]}"
@@ -126,6 +132,43 @@ def publish(spark: SparkSession, staged: StagedLayer) -> str | None:
     return previous
 
 
+def publish_together(spark: SparkSession, staged: list[StagedLayer]) -> None:
+    """Publish several staged layers; if one fails, put back what the others replaced."""
+    done: list[tuple[StagedLayer, str | None]] = []
+    try:
+        for s in staged:
+            done.append((s, publish(spark, s)))
+    except Exception:
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        for s, previous in reversed(done):
+            fs, target = _fs(spark, s.target)
+            fs.rename(target, path(s.staging))
+            if previous is not None:
+                fs.rename(path(previous), target)
+        for s in staged:
+            discard_staging(spark, s.staging)
+        raise
+
+
+def restore_interrupted(spark: SparkSession, target: str) -> str | None:
+    """Put the latest replaced content back if a run ended between moving it aside and publishing.
+
+    Does nothing where ``target`` exists or nothing was replaced.  Returns the
+    folder that was put back.
+    """
+    fs, path = _fs(spark, target)
+    if fs.exists(path):
+        return None
+    head, _, name = target.rstrip("/").rpartition("/")
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{head}/_{name}.replaced-*"))
+    if not found:
+        return None
+    latest = max(found, key=lambda f: f.getModificationTime()).getPath()
+    if not fs.rename(latest, path):
+        raise OSError(f"could not put {latest} back as {target}")
+    return latest.toString()
+
+
 def replace_layer(
     df: DataFrame,
     target: str,
@@ -157,8 +200,8 @@ def replace_layers(layers: list[tuple[DataFrame, str, str]], allow_empty: bool =
         for s in staged:
             discard_staging(layers[0][0].sparkSession, s.staging)
         raise
-    for (df, _, _), s in zip(layers, staged):
-        publish(df.sparkSession, s)
+    if staged:
+        publish_together(layers[0][0].sparkSession, staged)
     return staged
 
 

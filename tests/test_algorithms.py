@@ -205,11 +205,22 @@ def test_classifier_scores_every_held_out_row(spark, sf001):
     scored = models.crime_category_classifier_from_tables(spark, sf001)
     rows = scored.collect()
     assert rows and all(r.predicted_category is not None for r in rows)
+    assert len({r.dr_no for r in rows}) == len(rows)
     accuracy = sum(r.correct for r in rows) / len(rows)
     majority = Counter(r.Crime_Category for r in rows).most_common(1)[0][1] / len(rows)
     assert accuracy >= majority - 0.02
 
 
+def test_classifier_scores_categories_absent_from_training(spark):
+    # made-up rows: each report has a category of its own kind or a common one
+    rows = spark.range(200).select(
+        F.col("id").alias("dr_no"), *[F.lit(c).alias(c) for c in models.FEATURES],
+        F.when(F.col("id") % 2 == 0, "common").otherwise(F.concat(F.lit("only "), "id")).alias("Crime_Category"),
+    )
+    scored = models.crime_category_classifier(rows)
+    assert scored.count() == rows.where(models.held_out()).count() > 0
+
+
 def test_sample_of_one_huge_copy_group(spark):
     # made-up rows: one row repeated 30,000 times (a third of the input) and many unique rows
     df = spark.range(60000).select((F.col("id") + 1).alias("k"), F.lit("x").alias("Crime_Category")).unionByName(

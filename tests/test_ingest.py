@@ -67,6 +67,16 @@ def test_fetch_stages_replies_and_redacts(spark):
     assert all("appid=***" in r.error for r in rows if r.http_status == 500)
 
 
+def test_a_reply_that_echoes_the_key_is_stored_without_it(spark):
+    # an invented API that repeats its request in the reply
+    def echo(url, params, timeout):
+        return 200, json.dumps({"request": f"appid={params['appid']}", "key": params["appid"], "list": []}), None
+
+    req = ingest.fetch_request_table(ingest.time_range_slices(places(spark), 0, 432000, 5), places(spark))
+    bodies = [r.body for r in fetch_replies(req, "https://weather.invalid/history", KEY, transport=echo).collect()]
+    assert len(bodies) == 2 and KEY not in str(bodies) and all(json.loads(b)["list"] == [] for b in bodies)
+
+
 # Made-up staged replies: good, duplicate-hour, empty list, and several bad shapes.
 REPLIES = [
     (1, 1, 0, 7200, 1, 200, None, json.dumps({"cnt": 3, "list": [record(0), record(3600, visibility=9000), record(7200)]})),
@@ -78,6 +88,8 @@ REPLIES = [
     (7, 1, 21600, 25200, 2, 200, None, json.dumps({"list": [{"dt": 21600, "weather": []}]})),
     (8, 2, 0, 7200, 1, 200, None, "not json"),
     (9, 2, 0, 7200, 2, 500, None, json.dumps({"list": [record(0)]})),
+    (10, 2, 0, 7200, 3, 200, None, json.dumps({"list": [record(0)]}) + " and more"),
+    (11, 2, 0, 7200, 4, 200, None, json.dumps({"list": [record(0)]}) + ',{"list": []}'),
 ]
 
 
@@ -103,7 +115,7 @@ def test_bronze_records_from_replies(spark):
 def test_bronze_not_written_without_records(spark, scratch):
     out = os.path.join(scratch, "bronze")
     parquet_sink(spark.range(4).toDF("previous"), out)
-    failing = replies_df(spark).where(F.col("request_id").isin(3, 4, 5, 6, 8, 9))
+    failing = replies_df(spark).where(F.col("request_id").isin(3, 4, 5, 6, 8, 9, 10, 11))
     with pytest.raises(EmptyWriteError):
         ingest.run_weather_bronze(failing, out)
     assert spark.read.parquet(out).columns == ["previous"]
@@ -116,7 +128,7 @@ def test_failed_slices_and_coverage(spark):
     r = replies_df(spark)
     failed = {(x.location_id, x.slice_start): x for x in ingest.failed_slice_report(r).collect()}
     assert set(failed) == {(1, 14400), (1, 18000), (2, 0)}
-    assert failed[(2, 0)].attempts == 2 and failed[(2, 0)].last_status == 500
+    assert failed[(2, 0)].attempts == 4 and failed[(2, 0)].last_status == 200
     assert failed[(1, 18000)].last_error == "HTTPError: 404 for url: /h?appid=***"
     cov = {x.location_id: x for x in ingest.weather_slice_coverage(r).collect()}
     assert (cov[1].slices, cov[1].ok_slices, cov[1].records) == (6, 4, 6)
@@ -170,3 +182,13 @@ def test_bronze_job_end_to_end_and_strict_mode(spark, scratch):
             os.path.join(scratch, "b2"), start=0, end=4 * 432000, transport=made_up_transport, strict=True,
         )
     assert not os.path.exists(os.path.join(scratch, "b2"))
+
+
+def test_refetch_plan_lists_failed_and_incomplete_slices(spark):
+    bronze = spark.createDataFrame([(1, t) for t in (0, 3600, 7200, 7200)], "location_id long, dt long")
+    plan = ingest.slice_refetch_plan(replies_df(spark), bronze, places(spark))
+    assert plan.columns == ["location_id", "lat", "lon", "type", "start", "end"]
+    # the first two slices of place 1 are complete
+    assert sorted((r.location_id, r.start) for r in plan.collect()) == [
+        (1, 10800), (1, 14400), (1, 18000), (1, 21600), (2, 0),
+    ]

@@ -2,15 +2,18 @@
 partition pruning, keyed merges, and the incremental and streaming restarts."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from hourwise.operators import merge
 from hourwise.plans import layers
 from hourwise.plans.crime import crime_silver
 from hourwise.plans.gold import hourly_join
 from hourwise.plans.weather import weather_silver
+from hourwise.sources import sinks
 from hourwise.sources.sinks import EmptyWriteError, parquet_sink
 from hourwise.sources.tables import EmptyInputError, read_table
 from hourwise.streaming import jobs as streams
@@ -168,3 +171,63 @@ def test_gold_streams_and_upsert_stream_restart_cleanly(spark, scratch, sf0001):
     before = spark_rows(merged)
     layers.merge_weather_silver(spark, tgt, read_table(spark, sf0001, "weather_obs"))
     assert spark_rows(read_merged(spark, tgt, layers.WEATHER_UPSERT_COLUMNS)) == before
+
+
+def test_interrupted_merge_is_finished_by_the_next_read(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "keyed")
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    merge.merge_into(spark, target, rows, ["k"], "v", buckets=4)
+
+    def lose_a_bucket(spark, staging, target):
+        # the swap ends after removing an old bucket and before writing the new one
+        shutil.rmtree(os.path.join(target, "buckets=4", "bucket=0"))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(merge, "_swap_in", lose_a_bucket)
+        merge.merge_into(spark, target, rows.withColumn("v", F.lit(2)), ["k"], "v")
+    back = merge.read_merged(spark, target, ["k", "v"])
+    assert sorted(tuple(r) for r in back.collect()) == [(k, 2) for k in range(100)]
+
+
+def test_merge_keeps_the_bucket_count_of_its_table(spark, scratch):
+    target = os.path.join(scratch, "keyed")
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    merge.merge_into(spark, target, rows, ["k"], "v", buckets=8)
+    merge.merge_into(spark, target, rows.limit(3).withColumn("v", F.lit(2)), ["k"], "v", buckets=16)
+    assert merge.read_merged(spark, target, ["k"]).distinct().count() == merge.read_merged(spark, target, ["k"]).count() == 100
+
+
+def test_failed_publish_puts_all_layers_back(spark, scratch, monkeypatch):
+    one, two = os.path.join(scratch, "one"), os.path.join(scratch, "two")
+    for path in (one, two):
+        parquet_sink(spark.range(1).toDF("old"), path)
+    publish = sinks.publish
+
+    def fail_on_second(spark, staged):
+        if staged.target == two:
+            raise OSError("stopped")
+        return publish(spark, staged)
+
+    monkeypatch.setattr(sinks, "publish", fail_on_second)
+    with pytest.raises(OSError):
+        sinks.replace_layers([(spark.range(2).toDF("new"), one, "parquet"), (spark.range(2).toDF("new"), two, "parquet")])
+    assert spark.read.parquet(one).columns == spark.read.parquet(two).columns == ["old"]
+
+
+def test_layer_moved_aside_by_an_interrupted_publish_is_restored(spark, scratch):
+    path = os.path.join(scratch, "layer")
+    for name in ("a", "b"):
+        parquet_sink(spark.range(2).toDF(name), path)
+    assert sinks.restore_interrupted(spark, path) is None
+    os.rename(path, os.path.join(scratch, "_layer.replaced-zzz"))
+    sinks.restore_interrupted(spark, path)
+    assert spark.read.parquet(path).columns == ["b"]
+
+
+def test_empty_gold_is_written(spark, scratch, sf0001):
+    gold = hourly_join(
+        weather_silver(read_table(spark, sf0001, "weather_obs")), crime_silver(read_table(spark, sf0001, "crime_reports"))
+    ).where("false")
+    back = layers.write_gold_partitioned(gold, os.path.join(scratch, "gold"))
+    assert back.columns == gold.columns and back.count() == 0

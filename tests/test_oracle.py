@@ -28,6 +28,7 @@ CASES = {
     "fetch_error_redaction": (ingest.fetch_error_redaction_from_tables, ingest.FETCH_ERROR_REDACTION_SQL),
     "weather_slice_coverage": (ingest.weather_slice_coverage_from_tables, ingest.WEATHER_SLICE_COVERAGE_SQL),
     "weather_fetch_gaps_by_slice": (ingest.weather_fetch_gaps_by_slice_from_tables, ingest.WEATHER_FETCH_GAPS_BY_SLICE_SQL),
+    "slice_refetch_plan": (ingest.slice_refetch_plan_from_tables, ingest.SLICE_REFETCH_PLAN_SQL),
     "weather_obs_dedupe": (weather.weather_obs_dedupe_from_tables, weather.WEATHER_OBS_DEDUPE_SQL),
     "crime_key_local_tz": (quality.crime_key_local_tz_from_tables, quality.CRIME_KEY_LOCAL_TZ_SQL),
     "crime_timestamp_quarantine": (quality.crime_timestamp_quarantine_from_tables, quality.CRIME_TIMESTAMP_QUARANTINE_SQL),
