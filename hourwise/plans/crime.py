@@ -15,6 +15,7 @@ from hourwise.functions.temporal import floor_epoch_to_hour, occurrence_epoch
 from hourwise.operators.latest import latest_per_key
 from hourwise.schemas import CRIME_SILVER_DDL, column_names
 from hourwise.session import ensure_utc, table_path
+from hourwise.sources.files import parquet_scan
 from hourwise.sources.sinks import StagedLayer, replace_layer
 from hourwise.sources.tables import read_table, require_columns, require_non_empty
 
@@ -23,15 +24,26 @@ RAW_DATE_COLUMNS = ("date_rptd", "date_occ", "time_occ")
 CRIME_SILVER_COLUMNS = column_names(CRIME_SILVER_DDL)
 
 
-def occurrence_key(date_col: str = "date_occ", time_col: str = "time_occ") -> Column:
-    """Epoch seconds of the occurrence hour, or null."""
-    return floor_epoch_to_hour(occurrence_epoch(date_col, time_col))
+def occurrence_key(date_col: str = "date_occ", time_col: str = "time_occ", zone: Column | str | None = None) -> Column:
+    """Epoch seconds of the occurrence hour, or null.
+
+    The clock is read as UTC, or in ``zone`` (a zone's name or a column of
+    names; a null name gives null).  There a repeated clock time means the
+    earlier instant, and a skipped one moves forward by the gap.
+    """
+    epoch = occurrence_epoch(date_col, time_col)
+    if zone is not None:
+        epoch = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(epoch), zone))
+    return floor_epoch_to_hour(epoch)
 
 
-def crime_silver(reports: DataFrame) -> DataFrame:
-    """Every input column but the raw dates, then Crime_Category, timestamp, timestamp_unix."""
+def crime_silver(reports: DataFrame, zone: Column | str | None = None) -> DataFrame:
+    """Every input column but the raw dates, then Crime_Category, timestamp, timestamp_unix.
+
+    ``zone`` names the time zone of the reports' clocks, by default UTC.
+    """
     require_columns(reports, REQUIRED_COLUMNS, "crime bronze")
-    key = occurrence_key()
+    key = occurrence_key(zone=zone)
     keep = [F.col(f"`{c}`") for c in reports.columns if c not in RAW_DATE_COLUMNS]
     return reports.select(
         *keep,
@@ -64,7 +76,7 @@ def run_crime_silver(spark: SparkSession, bronze_path: str, out_path: str) -> St
     be built, counted during the write itself.
     """
     ensure_utc(spark)
-    reports = require_non_empty(spark.read.parquet(bronze_path), bronze_path)
+    reports = parquet_scan(spark, bronze_path, require_rows=True)
     return replace_layer(
         crime_silver(reports),
         out_path,

@@ -7,8 +7,6 @@ aggregation move counts, not crime rows.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from hourwise.operators.hourly import weighted_gold
 from hourwise.plans.crime import crime_silver_rows
 from hourwise.plans.gold import GOLD_SQL, gold_from_tables
 from hourwise.plans.weather import weather_silver_rows
-from hourwise.session import ensure_utc, ship_code_by_value
+from hourwise.session import ensure_utc
 
 GOLD_CTE = f"WITH gold AS ({GOLD_SQL})"
 LABELS = ["season", "time_of_day", "temp_type", "weather_type"]
@@ -187,16 +185,8 @@ SELECT Crime_Category, count(*) FILTER (WHERE temp_type = 'cold') AS cold,
 FROM gold GROUP BY ALL"""
 
 
-# Groups of identical rows larger than this draw their kept count from a
-# seeded binomial instead of one hash draw per copy.
-_LARGE_COPY_GROUP = 10_000
-
-
-def _binomial_counts(n: pd.Series, seed: pd.Series, fraction: pd.Series) -> pd.Series:
-    return pd.Series(
-        [np.random.default_rng(int(s) & ((1 << 63) - 1)).binomial(int(k), float(f)) for k, s, f in zip(n, seed, fraction)],
-        dtype="int64",
-    )
+# Copies of one row that are drawn together; bounds the arrays a task holds.
+_COPIES_AT_ONCE = 1_024
 
 
 def stratified_gold_sample(gold: DataFrame, fraction: float = 0.05, seed: int = 17) -> DataFrame:
@@ -206,8 +196,7 @@ def stratified_gold_sample(gold: DataFrame, fraction: float = 0.05, seed: int =
     so a group of copies holding a large share of gold never lands whole in
     one task.  For each distinct row with ``n`` copies the number kept is the
     number of copies ``j < n`` whose hash draw from (row, j, seed) falls
-    below ``fraction``; very large groups draw that count from a binomial
-    seeded by the row hash.  Draws depend only on the data and the seed, so
+    below ``fraction``.  Draws depend only on the data and the seed, so
     the sample is the same on every run and task retry, and because every
     copy is drawn independently each category, null included, is sampled at
     the same fraction.
@@ -223,19 +212,13 @@ def stratified_gold_sample(gold: DataFrame, fraction: float = 0.05, seed: int =
     def draw(j):
         return F.pmod(F.xxhash64(F.col("__h"), j), F.lit(1 << 30)) / F.lit(scale) < F.lit(fraction)
 
-    small = groups.where(F.col("__n") <= _LARGE_COPY_GROUP).withColumn(
-        "__k",
-        F.aggregate(F.sequence(F.lit(0), F.col("__n") - 1), F.lit(0).cast("bigint"),
-                    lambda acc, j: acc + F.when(draw(j), 1).otherwise(0)),
-    )
-    ship_code_by_value()
-    binomial = F.pandas_udf(_binomial_counts, "bigint")
-    large = groups.where(F.col("__n") > _LARGE_COPY_GROUP).withColumn(
-        "__k", binomial(F.col("__n"), F.col("__h"), F.lit(fraction))
+    chunks = groups.withColumn(
+        "__from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__n") - 1, F.lit(_COPIES_AT_ONCE).cast("bigint")))
     )
-    kept = small.unionByName(large).where(F.col("__k") > 0)
+    copies = F.sequence(F.col("__from"), F.least(F.col("__from") + _COPIES_AT_ONCE, F.col("__n")) - 1)
+    kept = chunks.withColumn("__k", F.size(F.filter(copies, draw))).where(F.col("__k") > 0)
     return kept.select(
-        F.explode(F.array_repeat(F.struct(*cols), F.col("__k").cast("int"))).alias("__row")
+        F.explode(F.array_repeat(F.struct(*cols), F.col("__k"))).alias("__row")
     ).select(*[F.col("__row").getField(c).alias(c) for c in gold.columns])
 
 

@@ -10,12 +10,18 @@ splitting skewed hours.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver_rows
-from hourwise.plans.weather import WEATHER_SILVER_SQL, weather_silver_rows
 from hourwise.operators.skew import salted_join
+from hourwise.operators.tables import broadcast_if_small
+from hourwise.plans.crime import CRIME_SILVER_SQL, crime_report_dedupe, crime_silver, crime_silver_rows
+from hourwise.plans.weather import (
+    WEATHER_SILVER_SQL, slim_weather, weather_obs_dedupe, weather_silver, weather_silver_rows,
+)
 from hourwise.session import ensure_utc
+from hourwise.sources.files import parquet_scan
 from hourwise.sources.sinks import StagedLayer, replace_layer
+from hourwise.sources.tables import read_table
 
 JOIN_KEYS = ["location_id", "timestamp_unix"]
 # Crime silver columns left out of gold: the join keys, the crime timestamp
@@ -50,10 +56,29 @@ def gold_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_join(weather_silver_rows(spark, tables_dir), crime_silver_rows(spark, tables_dir))
 
 
+def gold_on_local_time(weather: DataFrame, reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """Gold from bronze: each report once, at the instant its place's own clock showed.
+
+    Reports give wall-clock times while weather is keyed by instant, so the
+    clock is read in the time zone of the report's place.  Repeated fetches of
+    an hour and older versions of a report are left out, so no crime doubles.
+    Reports from places without a zone match nothing.
+    """
+    places = locations.groupBy("location_id").agg(F.min("tz_name").alias("__zone"))
+    located = crime_report_dedupe(reports).join(broadcast_if_small(places), "location_id")
+    crime = crime_silver(located, F.col("__zone")).drop("__zone")
+    return hourly_join(weather_silver(weather_obs_dedupe(slim_weather(weather))), crime)
+
+
+def gold_on_local_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return gold_on_local_time(*[read_table(spark, tables_dir, t) for t in ("weather_obs", "crime_reports", "locations")])
+
+
 def run_gold(spark: SparkSession, weather_silver_path: str, crime_silver_path: str, out_path: str) -> StagedLayer:
     """Join the two silver layers (Parquet) and replace ``out_path`` with gold."""
     ensure_utc(spark)
-    gold = hourly_join(spark.read.parquet(weather_silver_path), spark.read.parquet(crime_silver_path), HOT_HOUR_ROWS)
+    gold = hourly_join(parquet_scan(spark, weather_silver_path), parquet_scan(spark, crime_silver_path), HOT_HOUR_ROWS)
     return replace_layer(gold, out_path)
 
 

@@ -16,6 +16,7 @@ from hourwise.functions.temporal import HOUR, calendar_parts, epoch_to_timestamp
 from hourwise.operators.latest import latest_per_key
 from hourwise.schemas import WEATHER_SILVER_DDL, column_names
 from hourwise.session import ensure_utc, table_path
+from hourwise.sources.files import parquet_scan
 from hourwise.sources.sinks import StagedLayer, replace_layer
 from hourwise.sources.tables import read_table, require_non_empty
 
@@ -108,7 +109,7 @@ def observed_hours(obs: DataFrame, extra: dict[str, str] | None = None) -> DataF
 def run_weather_silver(spark: SparkSession, bronze_path: str, out_path: str) -> StagedLayer:
     """Build weather silver from a Parquet bronze folder and replace ``out_path`` with it."""
     ensure_utc(spark)
-    obs = require_non_empty(spark.read.parquet(bronze_path), bronze_path)
+    obs = parquet_scan(spark, bronze_path, require_rows=True)
     return replace_layer(weather_silver(obs), out_path)
 
 

@@ -68,7 +68,7 @@ def csv_scan(
     With a declared schema the columns are bound by header name
     (``enforceSchema=false``), not by position.
     """
-    opts = dict(CSV_OPTIONS)
+    opts = dict(CSV_OPTIONS, inferSchema="true")
     # A quoted "" parses to a marker first, so it is not taken for an
     # unquoted empty field (null), and is turned back into "" below.
     opts["emptyValue"] = _EMPTY_MARK
@@ -76,8 +76,6 @@ def csv_scan(
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
     strings = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
     df = df.select(
