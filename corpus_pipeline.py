@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourwise.llm.languages import language_of, language_samples
 from hourwise.llm.near_texts import near_duplicate_groups
 from hourwise.llm.packing import packed_documents
-from hourwise.llm.quality import document_statistics, fit_quality, quality_score
+from hourwise.llm.quality import document_statistics, fit_quality, labelled_rows, quality_score
 from hourwise.session import staged, table_path
 
 # Documents go when no language compresses them better than the next one by this score.
@@ -31,10 +31,9 @@ def recognisable_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score like those labelled good."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels")).select(F.col("doc_id").alias("id"), "quality")
+    learning = labelled_rows(docs.select("doc_id", "text"), spark.read.parquet(table_path(sf_dir, "labels")))
+    trees = fit_quality(learning.select("label", document_statistics("text").alias("s")), "label", "s")
     measured = docs.withColumn("_statistics", document_statistics("text"))
-    learning = measured.select(F.col("doc_id").alias("id"), F.col("_statistics").alias("s")).join(labels, "id")
-    trees = fit_quality(learning.where("quality is not null"), "quality", "s")
     scored = measured.withColumn("_score", quality_score(spark, "_statistics", trees))
     return scored.where(F.col("_score") >= LEAST_QUALITY).drop("_statistics", "_score")
 

@@ -98,6 +98,18 @@ def walk_trees(trees: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-2 * total))
 
 
+def labelled_rows(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Rows of ``docs`` whose doc_id has a 0/1 quality in ``labels``, with that ``label``.
+
+    Of more than ``training_rows`` labels about that many are drawn first, so
+    they are sent to the documents and no document is shuffled or read
+    further for a label that learning would not use.
+    """
+    usable = labels.select("doc_id", F.col("quality").cast("double").alias("label")).where("label in (0, 1)")
+    share = min(1.0, training_rows / max(usable.count(), 1))
+    return docs.join(F.broadcast(usable.sample(share, seed=7) if share < 1 else usable), "doc_id")
+
+
 def fit_quality(labelled: DataFrame, label: str, statistics_col: str, training_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray] | None:
     """Trees fitted to rows with a 0/1 label; None if there is no label 0 or no label 1.
 
@@ -110,7 +122,9 @@ def fit_quality(labelled: DataFrame, label: str, statistics_col: str, training_r
     share = min(1.0, training_rows / sum(counts.values()))
     sample = rows.sample(share, seed=7) if share < 1 else rows
     trees = GBTClassifier(featuresCol="x", labelCol="label", maxIter=12, maxDepth=4, maxBins=64, stepSize=0.3, seed=7)
-    return flat_trees(trees.fit(sample.select("label", array_to_vector("s").alias("x")).coalesce(8)))
+    # Learning reads its few rows many times; they are gathered from all tasks once and written.
+    learning = staged(sample.repartition(8), "quality-training")
+    return flat_trees(trees.fit(learning.select("label", array_to_vector("s").alias("x"))))
 
 
 def quality_score(spark: SparkSession, statistics_col: Column | str, trees: dict[str, np.ndarray] | None) -> Column:
@@ -130,9 +144,9 @@ def quality_score(spark: SparkSession, statistics_col: Column | str, trees: dict
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is held out from learning."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality")
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     measured = staged(docs.select("doc_id", held_out.alias("held_out"), document_statistics("text").alias("s")), "statistics")
-    trees = fit_quality(measured.where(~F.col("held_out")).join(labels, "doc_id"), "quality", "s")
+    trees = fit_quality(labelled_rows(measured, labels.where(~held_out)), "label", "s")
     scored = measured.select("doc_id", "held_out", quality_score(spark, "s", trees).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
