@@ -111,6 +111,8 @@ def test_kmeans_is_a_lloyd_fixed_point(spark):
     pts += pts[:10]  # repeated coordinates count twice
     df = spark.createDataFrame(pts, "location_id bigint, lat double, lon double")
     cents, assign = kmeans_by_place(df, k=3, iterations=50)
+    assert cents.where("last_move <= 1e-6").count() == cents.count()
+    assert kmeans_by_place(df, k=3, iterations=1)[0].where("last_move > 1e-6").count() > 0
     c = {(r.location_id, r.cluster): (r.center_lat, r.center_lon) for r in cents.collect()}
     a = assign.collect()
     assert sum(r.w for r in a) == len(pts)
