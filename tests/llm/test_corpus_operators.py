@@ -203,6 +203,32 @@ def test_licences(spark):
     assert got == {1: ("MIT", []), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, [])}
 
 
+def test_titled_and_long_licence_files(spark):
+    mit, isc = licences.TEXTS["MIT"], licences.TEXTS["ISC"]
+    # made-up holders; the longer texts are those the system installs
+    rows = {
+        "MIT": ["MIT License\n\nCopyright (c) 2020 Somebody\n" + mit, "The MIT License (MIT)\nCopyright Some Body\n\n" + mit],
+        "ISC": ["ISC License\n\nCopyright 2020 Somebody\n" + isc],
+    }
+    installed = {
+        "Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+        "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0",
+    }
+    for name, licence in installed.items():
+        path = os.path.join("/usr/share/common-licenses", name)
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as f:
+                rows[licence] = [f.read()]
+    flat = [(licence, text) for licence, texts in rows.items() for text in texts]
+    got = {r.id: r.licence for r in licences.scan_licences(frame(spark, [(i, t) for i, (_, t) in enumerate(flat)])).collect()}
+    assert got == {i: licence for i, (licence, _) in enumerate(flat)}
+
+
+def test_a_title_alone_is_not_cut(spark):
+    got = licences.scan_licences(frame(spark, [(1, "MIT License"), (2, "Copyright Somebody")])).collect()
+    assert all(r.text_digest and r.licence is None for r in got)
+
+
 def test_learned_operators_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).select("doc_id", "quality")
