@@ -2,10 +2,11 @@
 
 A rule names a host and the start of a path and fits the host's subdomains
 too; the longest fitting rule decides.  Urls that no rule fits are judged by
-their host.  Trust flows from hosts whose pages the rules mostly allow along
-links to the hosts they point to; distrust flows from hosts whose pages the
-rules mostly block back to the hosts that point to them (a personalised
-PageRank each).  A host with clearly more distrust than trust is blocked.
+their host.  Each page that the rules allow is trust for its host, which flows
+along links to the hosts it points to; each page that they block is distrust,
+which flows back to the hosts that point to it (a personalised PageRank each).
+A host is blocked if it has clearly more distrust than trust, and enough of it
+for its number of pages.
 
 Edges are hyperlinks between hosts, and the tie between a host and the domain
 above it, in both directions.  They are counted per pair of hosts before
@@ -26,6 +27,8 @@ RULES = [
 ROUNDS, DAMPING = 8, 0.85
 # How many times its trust a host's distrust must be for the host to be blocked.
 BLOCK_RATIO = 2.0
+# The distrust that blocks a host is at least what this share of its pages would give it if rules blocked them.
+LEAST_BLOCKED = 0.25
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -52,7 +55,7 @@ def _spread(edges: DataFrame, seeds: DataFrame, rounds: int) -> DataFrame:
     """Personalised PageRank of each kind of seed: columns kind, host, score.
 
     ``edges`` (kind, host, to, share) has the shares of each host's score that
-    it hands on; ``seeds`` (kind, host, seed) sums to one for each kind.
+    it hands on; ``seeds`` (kind, host, seed) are counts of pages.
     """
     scores = seeds.withColumnRenamed("seed", "score")
     for i in range(rounds):
@@ -102,11 +105,9 @@ def judge_urls(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("best.verdict") == "allow").alias("allowed"),
         F.count_if(F.col("best.verdict") == "block").alias("blocked"),
     )
-    leaning = F.when(F.col("allowed") * 2 > F.col("pages"), "trust").when(F.col("blocked") * 2 > F.col("pages"), "distrust")
-    seeds = counts.select(leaning.alias("kind"), "host", "pages").where("kind is not null and host != ''")
-    totals = seeds.groupBy("kind").agg(F.sum("pages").alias("total"))  # at most two rows
-    seeds = staged(
-        seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("seed")), "seeds"
+    counts = staged(counts.where("host != ''"), "host-verdicts")
+    seeds = counts.select("host", F.expr("stack(2, 'trust', allowed, 'distrust', blocked) as (kind, seed)")).where("seed > 0").select(
+        "kind", "host", F.col("seed").cast("double").alias("seed")
     )
 
     hyperlinks = read.select("host", F.explode("links").alias("to")).groupBy("host", "to").agg(F.count(F.lit(1)).alias("n"))
@@ -121,7 +122,10 @@ def judge_urls(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0)).alias("distrust"),
     )
-    bad = scores.where(F.col("distrust") > BLOCK_RATIO * F.col("trust")).select("host", F.lit("block").alias("spread"))
+    enough = LEAST_BLOCKED * (1 - DAMPING) * F.col("pages")
+    bad = scores.join(counts, "host").where(
+        (F.col("distrust") > BLOCK_RATIO * F.col("trust")) & (F.col("distrust") >= enough)
+    ).select("host", F.lit("block").alias("spread"))
     return ruled.join(bad, "host", "left").select(
         "id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", "spread", F.lit("allow")).alias("verdict"),

@@ -196,6 +196,17 @@ def test_distrust_spreads_back_over_links(spark):
     assert {r.id: r.verdict for r in url_trust.judge_urls(pages).collect()} == {1: "block", 2: "block", 3: "allow"}
 
 
+def test_pages_without_a_rule_follow_their_host(spark):
+    # made-up pages: rules block a third of one host's pages and a hundredth of another's, and decide no others there
+    urls = ["http://third.net/fr/"] + ["http://third.net/en/"] * 2 + ["http://hardly.com.net/fr/"] + ["http://hardly.com.net/en/"] * 99
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {(r.host, r.path): r.verdict for r in url_trust.judge_urls(pages).collect()}
+    assert got == {
+        ("third.net", "/fr/"): "block", ("third.net", "/en/"): "block",
+        ("hardly.com.net", "/fr/"): "block", ("hardly.com.net", "/en/"): "allow",
+    }
+
+
 def test_licences(spark):
     mit = "Copyright (c) 2020 Somebody\n" + licences.TEXTS["MIT"].upper().replace("SUBLICENSE", "sub-license")
     rows = [(1, mit), (2, "words\nLicenced under the Apache Licence, version 2.0!\nwords"), (3, None), (4, "")]
