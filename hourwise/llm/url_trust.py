@@ -24,7 +24,9 @@ RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
     ("net", "/es/", "block"), ("net", "/fr/", "block"),
 ]
-ROUNDS, DAMPING = 8, 0.85
+DAMPING = 0.85
+# Scores are settled when a few rounds move less than this share of them; they are written after so many rounds.
+TOLERANCE, WRITTEN_ROUNDS = 1e-4, 6
 # How many times its trust a host's distrust must be for the host to be blocked.
 BLOCK_RATIO = 2.0
 # The distrust that blocks a host is at least what this share of its pages would give it if rules blocked them.
@@ -51,28 +53,33 @@ def _domains(host: Column) -> Column:
     )
 
 
-def _spread(edges: DataFrame, seeds: DataFrame, rounds: int) -> DataFrame:
+def _spread(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
     """Personalised PageRank of each kind of seed: columns kind, host, score.
 
     ``edges`` (kind, host, to, share) has the shares of each host's score that
-    it hands on; ``seeds`` (kind, host, seed) are counts of pages.
+    it hands on; ``seeds`` (kind, host, seed) are counts of pages.  Rounds end
+    when the scores have settled: each round leaves at most ``DAMPING`` of the
+    change of the one before.
     """
-    scores = seeds.withColumnRenamed("seed", "score")
-    for i in range(rounds):
-        handed = scores.join(edges, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
-        )
-        scores = handed.union(seeds.select("kind", "host", F.col("seed") * (1 - DAMPING))).groupBy("kind", "host").agg(
-            F.sum("score").alias("score")
-        )
-        if i % 4 == 3:
-            scores = staged(scores, "host-scores")
+    total = seeds.agg(F.sum("seed")).first()[0] or 0.0
+    own = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
+    scores, moved = seeds.withColumnRenamed("seed", "score"), total
+    while moved > tolerance * total:
+        before = scores
+        for _ in range(WRITTEN_ROUNDS):
+            handed = scores.join(edges, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
+            )
+            scores = handed.union(own).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = staged(scores, "host-scores")
+        change = scores.union(before.select("kind", "host", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"))
+        moved = change.agg(F.sum(F.abs("change"))).first()[0] or 0.0
     return scores
 
 
 def judge_urls(
     pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_col: str = "page_id",
-    url_col: str = "url", html_col: str = "html", rounds: int = ROUNDS,
+    url_col: str = "url", html_col: str = "html", tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Host, path, deciding rule and verdict (allow or block) of every page.
 
@@ -106,9 +113,8 @@ def judge_urls(
         F.count_if(F.col("best.verdict") == "block").alias("blocked"),
     )
     counts = staged(counts.where("host != ''"), "host-verdicts")
-    seeds = counts.select("host", F.expr("stack(2, 'trust', allowed, 'distrust', blocked) as (kind, seed)")).where("seed > 0").select(
-        "kind", "host", F.col("seed").cast("double").alias("seed")
-    )
+    kinds = F.expr("stack(2, 'trust', double(allowed), 'distrust', double(blocked)) as (kind, seed)")
+    seeds = counts.select("host", kinds).where("seed > 0")
 
     hyperlinks = read.select("host", F.explode("links").alias("to")).groupBy("host", "to").agg(F.count(F.lit(1)).alias("n"))
     above = hosts.select("host", F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("to"), F.lit(1).alias("n")).where("to != ''")
@@ -118,7 +124,7 @@ def judge_urls(
     ).groupBy("kind", "host", "to").agg(F.sum("n").alias("n"))
     out = directed.groupBy("kind", "host").agg(F.sum("n").alias("out"))
     edges = staged(directed.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("out")).alias("share")), "host-edges")
-    scores = _spread(edges, seeds, rounds).groupBy("host").agg(
+    scores = _spread(edges, seeds, tolerance).groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0)).alias("distrust"),
     )

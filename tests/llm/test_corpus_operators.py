@@ -207,6 +207,14 @@ def test_pages_without_a_rule_follow_their_host(spark):
     }
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    # made-up pages: each host links to the one before it, the first of them to a host with many blocked pages
+    rows = [(i, "http://bad.net/fr/", "") for i in range(50)]
+    rows += [(100 + i, f"http://h{i}.org/", f'<a href="http://{f"h{i - 1}.org" if i else "bad.net"}/">') for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in url_trust.judge_urls(pages).collect()} == {"block"}
+
+
 def test_licences(spark):
     mit = "Copyright (c) 2020 Somebody\n" + licences.TEXTS["MIT"].upper().replace("SUBLICENSE", "sub-license")
     rows = [(1, mit), (2, "words\nLicenced under the Apache Licence, version 2.0!\nwords"), (3, None), (4, "")]
