@@ -39,10 +39,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies, by five-word shingles."""
-    groups = near_duplicate_groups(docs, words=5, threshold=80)
-    dropped = groups.where(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The row with the least doc_id of each group of near copies, by five-word shingles.
+
+    Rows are told apart by a key of their own, as a doc_id may come again with the same text or another.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    groups = near_duplicate_groups(rows, id_col="_row", words=5, threshold=80).select(F.col("id").alias("_row"), "component")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

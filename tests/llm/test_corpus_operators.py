@@ -274,6 +274,14 @@ def test_pipeline_stages_keep_columns(spark, sf0001):
     assert placed.select("doc_id").distinct().count() == before
 
 
+def test_near_copies_go_by_row(spark):
+    # made-up rows: a row that comes twice, and a doc_id that has a near copy of it and a text of its own
+    text, own = " ".join(f"w{i}" for i in range(80)), " ".join(f"v{i}" for i in range(80))
+    rows = [(1, text), (1, text), (2, text + " end"), (2, own), (None, text), (3, None)]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect())) == [(1, text), (2, own), (3, None)]
+
+
 @pytest.mark.parametrize("name", ["near", "pack", "shard", "vectors", "urls", "licences"])
 def test_empty_tables(spark, name):
     docs = frame(spark, [])
