@@ -18,13 +18,14 @@ from hourwise.llm.packing import packed_documents
 from hourwise.llm.quality import document_statistics, fit_quality, labelled_rows, quality_score
 from hourwise.session import staged, table_path
 
-# Documents go when no language compresses them better than the next one by this score.
-LEAST_LANGUAGE_SCORE = 0.01
+# Documents go when no language compresses them better than the next one by this score.  Of held-out documents named
+# rightly, one in a thousand scores less; most of those named wrongly do, and so do most texts in other languages.
+LEAST_LANGUAGE_SCORE = 0.3
 LEAST_QUALITY = 0.5
 
 
 def recognisable_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language shows; null texts and texts without letters go."""
+    """Documents whose language shows; null texts, texts without letters and most in no learned language go."""
     guess = docs.withColumn("_guess", language_of(spark, "text", language_samples(docs)))
     return guess.where(F.col("_guess.score") >= LEAST_LANGUAGE_SCORE).drop("_guess")
 

@@ -274,6 +274,19 @@ def test_pipeline_stages_keep_columns(spark, sf0001):
     assert placed.select("doc_id").distinct().count() == before
 
 
+def test_texts_in_no_learned_language_go(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text", "lang")
+    # made-up texts of random letters, in no language
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randrange(2, 10)))
+    strange = [(-i, " ".join(word() for _ in range(200)), None) for i in range(1, 21)]
+    both = docs.union(spark.createDataFrame(strange, docs.schema))
+    left = {r.doc_id for r in corpus_pipeline.recognisable_language(spark, both, sf0001).select("doc_id").collect()}
+    clean = {r.doc_id for r in docs.where("lang is not null and length(text) > 500").collect()}
+    assert not any(i < 0 for i in left)
+    assert len(clean & left) > 0.97 * len(clean)
+
+
 def test_near_copies_go_by_row(spark):
     # made-up rows: a row that comes twice, and a doc_id that has a near copy of it and a text of its own
     text, own = " ".join(f"w{i}" for i in range(80)), " ".join(f"v{i}" for i in range(80))
