@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -91,47 +92,43 @@ class WordAligner:
     def numbers(self, texts: list[str]) -> list[list[int]]:
         """Each text as the numbers of its words."""
         split = [_CUT.split(t) for t in texts]
-        known = self.number
-        new = list(dict.fromkeys(w for words in split for w in words if w not in known))
+        new = set(chain.from_iterable(split)).difference(self.number)
         if new:
-            self._align(new)
-        return [list(map(known.__getitem__, words)) for words in split]
-
-    def _ids_a(self, words: list[str]) -> list[np.ndarray]:
-        """A's ids of every word behind a space; many solid words go to the tokenizer as one text."""
-        out: dict[str, np.ndarray] = {}
-        solid = [w for w in words if _SOLID.fullmatch(w)]
-        runs = [solid[i:i + _WORDS_AT_ONCE] for i in range(0, len(solid), _WORDS_AT_ONCE)]
-        for run, e in zip(runs, self.a.encode_batch_fast([" " + " ".join(r) for r in runs], add_special_tokens=False)):
-            ids = np.array(e.ids, np.int64)
-            out.update(zip(run, np.split(ids, np.flatnonzero(self.opens[ids])[1:])))
-        loose = [w for w in words if w not in out]
-        for w, e in zip(loose, self.a.encode_batch_fast([" " + w for w in loose], add_special_tokens=False)):
-            out[w] = np.array(e.ids, np.int64)
-        return [out[w] for w in words]
-
-    def _align(self, words: list[str]) -> None:
-        each_a, each_b = self._ids_a(words), self.b.encode(words, num_threads=1)
+            # Solid words first; those that hold white space are tokenised one by one.
+            solid = [w for w in new if _SOLID.fullmatch(w)]
+            self._align(solid, list(new.difference(solid)))
+        known = self.number.__getitem__
+        return [list(map(known, words)) for words in split]
+
+    def _ids_a(self, solid: list[str], loose: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A's ids of all words, each behind a space, and how many each has; solid words go in as joined texts."""
+        runs = [" " + " ".join(solid[i:i + _WORDS_AT_ONCE]) for i in range(0, len(solid), _WORDS_AT_ONCE)]
+        ids, single = (
+            [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)] for texts in (runs, [" " + w for w in loose])
+        )
+        ids, rest = _flat(ids), _flat(single)
+        starts = np.append(np.flatnonzero(self.opens[ids]), len(ids))
+        return np.append(ids, rest), np.append(np.diff(starts), np.array(list(map(len, single)), np.int64))
+
+    def _align(self, solid: list[str], loose: list[str]) -> None:
+        words = solid + loose
+        a, count_a = self._ids_a(solid, loose)
+        each_b = self.b.encode(words, num_threads=1)
+        b, count_b = _flat(each_b), np.array(list(map(len, each_b)))
         surface = [(" " + w).encode() for w in words]
         size = np.array(list(map(len, surface)))
-
-        def flat(each, table):
-            ids = np.concatenate([np.asarray(x, np.int64) for x in each])
-            return ids, np.array(list(map(len, each))), b"".join(map(table.__getitem__, ids.tolist()))
-
-        a, count_a, joined_a = flat(each_a, self.bytes_a)
-        b, count_b, joined_b = flat(each_b, self.bytes_b)
-        if not joined_a == joined_b == b"".join(surface):
-            whole = lambda ids, table: b"".join(map(table.__getitem__, ids))
-            usable = [whole(x, self.bytes_a) == whole(y, self.bytes_b) == s for x, y, s in zip(each_a, each_b, surface)]
-            self._register([w for w, ok in zip(words, usable) if not ok])
-            if fine := [w for w, ok in zip(words, usable) if ok]:
-                self._align(fine)
+        parts_a, parts_b = (list(map(t.__getitem__, x.tolist())) for t, x in ((self.bytes_a, a), (self.bytes_b, b)))
+        if not b"".join(parts_a) == b"".join(parts_b) == b"".join(surface):
+            own = lambda parts, count: [b"".join(parts[i:j]) for i, j in _spans(count)]
+            unusable = {w for w, x, y, s in zip(words, own(parts_a, count_a), own(parts_b, count_b), surface) if not x == y == s}
+            self._register(list(unusable))
+            if len(unusable) < len(words):
+                self._align([w for w in solid if w not in unusable], [w for w in loose if w not in unusable])
             return
         end_a, end_b, end_word = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]), np.cumsum(size)
-        both = np.intersect1d(end_a, end_b, assume_unique=True)
+        both = end_a[end_b[np.minimum(np.searchsorted(end_b, end_a), len(end_b) - 1)] == end_a]
         # Every stretch between neighbouring ends of either side lies in one A and one B token, each pair in one stretch.
-        ends = np.union1d(end_a, end_b)
+        ends = _distinct(np.append(end_a, end_b))
         links = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
         per_word = lambda places: np.bincount(np.searchsorted(end_word, places), minlength=len(words))
         # Written groups: A's ids of a group, then B's.
@@ -139,8 +136,7 @@ class WordAligner:
         code = np.concatenate([2 * a + (both[group_a] == end_a), 2 * (len(self.bytes_a) + b) + (both[group_b] == end_b)])
         code = code[np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")]
         parts = list(map(self.written.__getitem__, code.tolist()))
-        stops = np.cumsum(count_a + count_b).tolist()
-        written = [b"".join(parts[i:j]) for i, j in zip([0, *stops], stops)]
+        written = [b"".join(parts[i:j]) for i, j in _spans(count_a + count_b)]
         self._register(words, written, np.column_stack([count_a, count_b, per_word(both), per_word(ends)]), links)
 
     def _register(self, words, written=None, counts=None, links=None) -> None:
@@ -153,6 +149,21 @@ class WordAligner:
         self.links = np.concatenate([self.links, np.asarray(links, np.int64)])
 
 
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
+
+
+def _spans(count: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each of several neighbouring runs begins and ends."""
+    stops = np.cumsum(count).tolist()
+    return zip([0, *stops], stops)
+
+
+def _distinct(x: np.ndarray) -> np.ndarray:
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
 def _runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every run, one run after the other."""
     return np.repeat(start - np.append(0, np.cumsum(length)[:-1]), length) + np.arange(length.sum())
@@ -181,7 +192,8 @@ def _aligned_texts(texts: DataFrame, definition_path: str, model_path: str) -> D
                  for f in schema], schema=schema)
 
         def summary() -> pa.RecordBatch:
-            pairs, links = np.unique(aligner.links, return_inverse=True)
+            pairs = _distinct(aligner.links)
+            links = np.searchsorted(pairs, aligner.links)
             weights = np.zeros(len(pairs), np.int64)
             for some, weight in seen:
                 weights[np.searchsorted(pairs, some)] += weight
@@ -192,18 +204,20 @@ def _aligned_texts(texts: DataFrame, definition_path: str, model_path: str) -> D
             keys, copies, at = batch["key"].to_pylist(), batch["copies"].to_numpy(), 0
             for portion in in_portions(batch["text"].to_pylist()):
                 numbers = aligner.numbers(portion)
-                words = np.concatenate([np.array(x, np.int64) for x in numbers])
+                words = _flat(numbers)
                 count = np.array(list(map(len, numbers)))
                 first = np.append(0, np.cumsum(count)[:-1])
                 usable = np.minimum.reduceat(aligner.counts[words, 0], first) >= 0
                 sums = np.where(usable[:, None], np.add.reduceat(aligner.counts[words], first), 0)
                 # Documents per pair: every text counts a pair once, times its copies.
                 text = np.repeat(np.arange(len(portion)), count)
-                text, words_once = np.divmod(np.unique((text * len(aligner.groups) + words)[usable[text]]), len(aligner.groups))
+                text, words_once = np.divmod(_distinct((text * len(aligner.groups) + words)[usable[text]]), len(aligner.groups))
                 size = aligner.counts[:, 3]
                 start = np.append(0, np.cumsum(size)[:-1])
-                pairs, rank = np.unique(aligner.links[_runs(start[words_once], size[words_once])], return_inverse=True)
-                text, rank = np.divmod(np.unique(np.repeat(text, size[words_once]) * max(1, len(pairs)) + rank), max(1, len(pairs)))
+                links = aligner.links[_runs(start[words_once], size[words_once])]
+                pairs = _distinct(links)
+                rank = np.repeat(text, size[words_once]) * max(1, len(pairs)) + np.searchsorted(pairs, links)
+                text, rank = np.divmod(_distinct(rank), max(1, len(pairs)))
                 seen.append((pairs, np.bincount(rank, copies[at:at + len(portion)][text], len(pairs)).astype(np.int64)))
                 written = [
                     hashlib.sha256(b"".join(map(aligner.groups.__getitem__, x))[:-1]).hexdigest() if ok else ""
