@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourwise.llm.arrays import distinct, flat, runs
 from hourwise.llm.model_files import broadcast_file, tokenizer_file
 from hourwise.llm.sentencepieces import in_portions
 from hourwise.operators.skew import salted_join
@@ -102,11 +103,11 @@ class WordAligner:
 
     def _ids_a(self, solid: list[str], loose: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A's ids of all words, each behind a space, and how many each has; solid words go in as joined texts."""
-        runs = [" " + " ".join(solid[i:i + _WORDS_AT_ONCE]) for i in range(0, len(solid), _WORDS_AT_ONCE)]
+        joined = [" " + " ".join(solid[i:i + _WORDS_AT_ONCE]) for i in range(0, len(solid), _WORDS_AT_ONCE)]
         ids, single = (
-            [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)] for texts in (runs, [" " + w for w in loose])
+            [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)] for texts in (joined, [" " + w for w in loose])
         )
-        ids, rest = _flat(ids), _flat(single)
+        ids, rest = flat(ids), flat(single)
         starts = np.append(np.flatnonzero(self.opens[ids]), len(ids))
         return np.append(ids, rest), np.append(np.diff(starts), np.array(list(map(len, single)), np.int64))
 
@@ -114,7 +115,7 @@ class WordAligner:
         words = solid + loose
         a, count_a = self._ids_a(solid, loose)
         each_b = self.b.encode(words, num_threads=1)
-        b, count_b = _flat(each_b), np.array(list(map(len, each_b)))
+        b, count_b = flat(each_b), np.array(list(map(len, each_b)))
         surface = [(" " + w).encode() for w in words]
         size = np.array(list(map(len, surface)))
         parts_a, parts_b = (list(map(t.__getitem__, x.tolist())) for t, x in ((self.bytes_a, a), (self.bytes_b, b)))
@@ -128,7 +129,7 @@ class WordAligner:
         end_a, end_b, end_word = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]), np.cumsum(size)
         both = end_a[end_b[np.minimum(np.searchsorted(end_b, end_a), len(end_b) - 1)] == end_a]
         # Every stretch between neighbouring ends of either side lies in one A and one B token, each pair in one stretch.
-        ends = _distinct(np.append(end_a, end_b))
+        ends = distinct(np.append(end_a, end_b))
         links = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
         per_word = lambda places: np.bincount(np.searchsorted(end_word, places), minlength=len(words))
         # Written groups: A's ids of a group, then B's.
@@ -149,26 +150,12 @@ class WordAligner:
         self.links = np.concatenate([self.links, np.asarray(links, np.int64)])
 
 
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
-
-
 def _spans(count: np.ndarray) -> Iterator[tuple[int, int]]:
     """Where each of several neighbouring runs begins and ends."""
     stops = np.cumsum(count).tolist()
     return zip([0, *stops], stops)
 
 
-def _distinct(x: np.ndarray) -> np.ndarray:
-    x = np.sort(x)
-    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
-
-
-def _runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of every run, one run after the other."""
-    return np.repeat(start - np.append(0, np.cumsum(length)[:-1]), length) + np.arange(length.sum())
-
-
 def _aligned_texts(texts: DataFrame, definition_path: str, model_path: str) -> DataFrame:
     """A row for each distinct text and one for each block.
 
@@ -192,7 +179,7 @@ def _aligned_texts(texts: DataFrame, definition_path: str, model_path: str) -> D
                  for f in schema], schema=schema)
 
         def summary() -> pa.RecordBatch:
-            pairs = _distinct(aligner.links)
+            pairs = distinct(aligner.links)
             links = np.searchsorted(pairs, aligner.links)
             weights = np.zeros(len(pairs), np.int64)
             for some, weight in seen:
@@ -204,20 +191,20 @@ def _aligned_texts(texts: DataFrame, definition_path: str, model_path: str) -> D
             keys, copies, at = batch["key"].to_pylist(), batch["copies"].to_numpy(), 0
             for portion in in_portions(batch["text"].to_pylist()):
                 numbers = aligner.numbers(portion)
-                words = _flat(numbers)
+                words = flat(numbers)
                 count = np.array(list(map(len, numbers)))
                 first = np.append(0, np.cumsum(count)[:-1])
                 usable = np.minimum.reduceat(aligner.counts[words, 0], first) >= 0
                 sums = np.where(usable[:, None], np.add.reduceat(aligner.counts[words], first), 0)
                 # Documents per pair: every text counts a pair once, times its copies.
                 text = np.repeat(np.arange(len(portion)), count)
-                text, words_once = np.divmod(_distinct((text * len(aligner.groups) + words)[usable[text]]), len(aligner.groups))
+                text, words_once = np.divmod(distinct((text * len(aligner.groups) + words)[usable[text]]), len(aligner.groups))
                 size = aligner.counts[:, 3]
                 start = np.append(0, np.cumsum(size)[:-1])
-                links = aligner.links[_runs(start[words_once], size[words_once])]
-                pairs = _distinct(links)
+                links = aligner.links[runs(start[words_once], size[words_once])]
+                pairs = distinct(links)
                 rank = np.repeat(text, size[words_once]) * max(1, len(pairs)) + np.searchsorted(pairs, links)
-                text, rank = np.divmod(_distinct(rank), max(1, len(pairs)))
+                text, rank = np.divmod(distinct(rank), max(1, len(pairs)))
                 seen.append((pairs, np.bincount(rank, copies[at:at + len(portion)][text], len(pairs)).astype(np.int64)))
                 written = [
                     hashlib.sha256(b"".join(map(aligner.groups.__getitem__, x))[:-1]).hexdigest() if ok else ""
@@ -312,8 +299,8 @@ def tokenizer_alignment(
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     digest = F.sha2(F.col("text").cast("binary"), 256)
-    distinct = rows.where("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
-    aligned = staged(_aligned_texts(distinct.withColumn("key", digest), byte_level_path, pieces_path), "aligned-texts")
+    once = rows.where("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
+    aligned = staged(_aligned_texts(once.withColumn("key", digest), byte_level_path, pieces_path), "aligned-texts")
     keyed = staged(rows.select("id", F.when(F.col("text") != "", digest).alias("key")), "document-keys")
     found = salted_join(staged(_measured(aligned), "alignment-measures"), keyed.where("key is not null"), ["key"], HOT_TEXT_ROWS)
     without = keyed.where("key is null").select(

@@ -12,15 +12,18 @@ length that a third of all pieces share is spread over all buckets.
 
 from __future__ import annotations
 
+import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourwise.llm.arrays import flat, runs
 from hourwise.llm.model_files import broadcast_file, tokenizer_file
 from hourwise.llm.sentencepieces import in_portions
 from hourwise.session import ship_code_by_value, staged, table_path
@@ -31,8 +34,10 @@ SEPARATOR = 0
 # Pieces per bucket of ids, about; bounds the rows of one length that are ranked together.
 BUCKET_ROWS = 5_000
 CACHED_WORDS = 500_000
-# Marks that end a word without joining it.
-_MARKS = ".,;:!?%$#&*|"
+WORDS_AT_ONCE = 200
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Letters, and marks that may follow them.
+_PLAIN = re.compile(f"({_LETTERS.pattern})([.,;:!?%$#&*|]*)")
 
 
 class WordTokenizer:
@@ -49,24 +54,53 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.known: dict[str, bytes] = {}
+        self.ends_word = np.array([
+            (self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(self.tokenizer.get_vocab_size())
+        ])
+        self.clear()
+
+    def clear(self) -> None:
+        # Words and parts of words not met before take the next number when they are looked up.
+        self.word: defaultdict[str, int] = defaultdict(count().__next__)
+        self.part: defaultdict[str, int] = defaultdict(count().__next__)
+        self.parts_of = np.empty((0, 2), np.int64)  # the parts of each word
+        self.ids = self.start = self.length = np.empty(0, np.int64)  # where each part's ids lie
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.word) > CACHED_WORDS:
+            self.clear()
+        known = len(self.word)
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        # Letters are lower-cased by the tokenizer and never join a mark after them, so many new words share a stem.
-        parts = {}
-        for w in set(chain.from_iterable(split)).difference(known):
-            stem = w.rstrip(_MARKS)
-            parts[w] = (stem.lower(), w[len(stem):]) if stem.isascii() and stem.isalpha() else (w, "")
-        new = list({p for pair in parts.values() for p in pair if p not in known})
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        for w, (stem, marks) in parts.items():
-            known[w] = known[stem] + known[marks]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        words = np.fromiter(map(self.word.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        if len(self.word) > known:
+            self._learn(list(islice(self.word, known, None)))
+        parts = self.parts_of[words].ravel()
+        ids = self.ids[runs(self.start[parts], self.length[parts])].astype("<u4")
+        stops = np.cumsum(self.length[parts])[2 * np.cumsum(list(map(len, split))) - 1].tolist()
+        return [ids[i:j].tobytes() for i, j in zip([0, *stops], stops)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Parts of new words, and ids of new parts."""
+        known = len(self.part)
+        # The tokenizer lower-cases letters and never joins a mark to them, so many words share a part.
+        split = [(m[1].lower(), m[2]) if (m := _PLAIN.fullmatch(w)) else (w, "") for w in words]
+        parts = np.fromiter(map(self.part.__getitem__, chain.from_iterable(split)), np.int64, 2 * len(words))
+        self.parts_of = np.append(self.parts_of, parts.reshape(-1, 2), axis=0)
+
+        new = list(islice(self.part, known, None))
+        # Letters go to the tokenizer as joined texts and are told apart by the tokens that end a word.
+        plain = np.fromiter(map(bool, map(_LETTERS.fullmatch, new)), bool, len(new))
+        letters, other = np.flatnonzero(plain).tolist(), np.flatnonzero(~plain).tolist()
+        encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        joined = [" ".join(new[i] for i in letters[k:k + WORDS_AT_ONCE]) for k in range(0, len(letters), WORDS_AT_ONCE)]
+        ids, single = flat(encode(joined)), encode([new[i] for i in other])
+        length, start = np.zeros((2, len(new)), np.int64)
+        length[letters] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        length[other] = list(map(len, single))
+        order = np.array(letters + other, np.int64)
+        start[order] = len(self.ids) + np.append(0, np.cumsum(length[order])[:-1])[:len(new)]
+        self.ids = np.concatenate([self.ids, ids, flat(single)])
+        self.start, self.length = np.append(self.start, start), np.append(self.length, length)
 
 
 def token_pieces(
