@@ -205,6 +205,40 @@ def replace_layers(layers: list[tuple[DataFrame, str, str]], allow_empty: bool =
     return staged
 
 
+def append_together(spark: SparkSession, log: str, parts: dict[str, tuple[DataFrame, str]]) -> dict[str, list[str]]:
+    """Append several DataFrames to Parquet layers so that all appends happen once, or none does.
+
+    ``parts`` maps a name to rows and the layer they go to.  Everything is
+    written below ``log`` first; renaming that folder decides the append.
+    From then on its files only have to be moved into the layers, which
+    ``finish_appends`` completes if this run ends midway.  Returns the files
+    that each layer gained.
+    """
+    targets = {name: target for name, (_, target) in parts.items()}
+    finish_appends(spark, log, targets)
+    run = uuid.uuid4().hex[:12]
+    for name, (df, _) in parts.items():
+        df.write.parquet(f"{log}/_writing-{run}/{name}")
+    rename(spark, f"{log}/_writing-{run}", f"{log}/decided-{run}")
+    return finish_appends(spark, log, targets)
+
+
+def finish_appends(spark: SparkSession, log: str, targets: dict[str, str]) -> dict[str, list[str]]:
+    """Move the files of decided appends into their layers; call it before reading layers after a crash."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs, _ = _fs(spark, log)
+    moved: dict[str, list[str]] = {name: [] for name in targets}
+    for decided in fs.globStatus(path(f"{log}/decided-*")) or []:
+        folder = decided.getPath()
+        for name, target in targets.items():
+            for part in fs.globStatus(path(f"{folder.toString()}/{name}/part-*")) or []:
+                to = f"{target.rstrip('/')}/{part.getPath().getName()}"
+                rename(spark, part.getPath().toString(), to)
+                moved[name].append(to)
+        rename(spark, folder.toString(), f"{log}/done-{folder.getName().split('-', 1)[1]}")
+    return moved
+
+
 def json_sink(df: DataFrame, path: str) -> StagedLayer:
     """Replace ``path`` with JSON Lines parts; null fields are written as null."""
     return replace_layer(df, path, "json")
