@@ -27,10 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourwise.operators.graph import connected_components
+from hourwise.operators.skew import salted_join
 from hourwise.session import ship_code_by_value, staged, table_path
 
 REGISTERS, BAND, BASE = 128, 4, 1.001
@@ -38,7 +40,11 @@ REGISTERS, BAND, BASE = 128, 4, 1.001
 # over four standard deviations of an estimate from 128 registers.
 MARGIN = 0.17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+# Pairs with one document from which on they are spread over several tasks.
+HOT_HUB_PAIRS = 1_000
+# Differences sent on at once.
+_AT_ONCE = 100_000
 
 
 class Shingler:
@@ -87,8 +93,9 @@ def registers(shingles: np.ndarray) -> np.ndarray:
         h *= np.uint32(0x2C1B3C6D)
         h ^= h >> np.uint32(12)
         np.minimum(least, h.min(axis=0), out=least)
+    # With the offset, every minimum of 32 bits has an exponent of its own within 16 bits.
     exponential = -np.log1p(-(least + 0.5) / 2**32)
-    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)) + 100, 0, 2**16 - 1).astype(np.uint16)
+    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)) + 3_200, 0, 2**16 - 1).astype(np.uint16)
 
 
 def likeliest_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -187,12 +194,14 @@ def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, threshold:
         return pd.Series([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
     side = lambda df, end, value: df.select(F.col("id").alias(end), F.col(value).alias(f"{value}_{end}"))
-    likely = (
-        pairs.join(side(classes, "a", "registers"), "a").join(side(classes, "b", "registers"), "b")
+    # A document at the centre of a large group is end a of many pairs.
+    likely = staged(
+        salted_join(side(classes, "a", "registers"), pairs, ["a"], HOT_HUB_PAIRS).join(side(classes, "b", "registers"), "b")
         .where(promising("registers_a", "registers_b", "size_a", "size_b"))
-        .select("a", "b", "size_a", "size_b")
+        .select("a", "b", "size_a", "size_b"),
+        "likely-pairs",
     )
-    both = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    both = salted_join(side(sets, "a", "shingles"), likely, ["a"], HOT_HUB_PAIRS).join(side(sets, "b", "shingles"), "b")
     counted = both.select("a", "b", "size_a", "size_b", common("shingles_a", "shingles_b").alias("common"))
     return counted.where(100 * F.col("common") >= threshold * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
 
@@ -212,17 +221,34 @@ def _alike_beside_hub(met: DataFrame, so_far: DataFrame, sets: DataFrame, thresh
         F.min("component").alias("least"), F.max("component").alias("greatest")
     ).where("least != greatest").select("a")
 
-    @F.pandas_udf("array<bigint>")
-    def differences(a: pd.Series, b: pd.Series) -> pd.Series:
+    kind = connected.schema["b"].dataType.simpleString()
+    kept = ["hub", "id", "hub_size", "size", "component"]
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each shingle in which a document's set and its hub's differ."""
         read = lambda x: np.frombuffer(x, np.int64)
-        return pd.Series([np.setxor1d(read(x), read(y), assume_unique=True) for x, y in zip(a, b)], dtype=object)
+        for batch in batches:
+            first, held, found = 0, 0, []
+            for i, (a, b) in enumerate(zip(batch["shingles_a"], batch["shingles_b"])):
+                found.append(np.setxor1d(read(a.as_py()), read(b.as_py()), assume_unique=True))
+                held += len(found[-1])
+                if held > _AT_ONCE or i == len(batch) - 1:
+                    n = np.array(list(map(len, found)))
+                    at = pa.array(np.repeat(np.arange(first, i + 1), n))
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch[c].take(at) for c in kept), pa.array(np.repeat(n, n).astype(np.int32)), pa.array(np.concatenate(found))],
+                        [*kept, "n", "x"],
+                    )
+                    first, held, found = i + 1, 0, []
 
     side = lambda end: sets.select(F.col("id").alias(end), F.col("shingles").alias(f"shingles_{end}"))
-    differing = connected.join(parted, "a").join(side("a"), "a").join(side("b"), "b").select(
+    differing = salted_join(parted.join(side("a"), "a"), connected, ["a"], HOT_HUB_PAIRS).join(side("b"), "b").select(
         F.col("a").alias("hub"), F.col("b").alias("id"), F.col("size_a").alias("hub_size"), F.col("size_b").alias("size"),
-        "component", differences("shingles_a", "shingles_b").alias("d"),
+        "component", "shingles_a", "shingles_b",
     )
-    each = staged(differing.select("*", F.size("d").alias("n"), F.explode("d").alias("x")).drop("d"), "differences")
+    each = staged(differing.mapInArrow(
+        differences, f"hub {kind}, id {kind}, hub_size bigint, size bigint, component {kind}, n int, x bigint"
+    ), "differences")
     counts = each.groupBy("hub", "x").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     rarest_first = Window.partitionBy("hub", "id").orderBy(F.coalesce("holders", F.lit(1)), "x")
     placed = each.join(counts, ["hub", "x"], "left").withColumn("place", F.row_number().over(rarest_first))
@@ -273,7 +299,7 @@ def near_duplicate_groups(
     met = staged(_hub_pairs(buckets).distinct(), "hub-pairs")
     links = staged(_verified(met.where(_similar_size("size_a", "size_b", threshold)), classes, sets, threshold), "links")
     so_far = connected_components(links, "a", "b")
-    apart = _alike_beside_hub(met, so_far, sets, threshold).where(_similar_size("size_a", "size_b", threshold))
+    apart = staged(_alike_beside_hub(met, so_far, sets, threshold).where(_similar_size("size_a", "size_b", threshold)), "apart-pairs")
     more = staged(_verified(apart, classes, sets, threshold), "links")
     component = connected_components(links.union(more), "a", "b")
 

@@ -141,6 +141,20 @@ def quality_score(spark: SparkSession, statistics_col: Column | str, trees: dict
     return score(statistics_col)
 
 
+def text_quality(spark: SparkSession, text: Column | str, trees: dict[str, np.ndarray] | None) -> Column:
+    """``quality_score`` of a text column itself, measured and scored in one step."""
+    if trees is None:
+        return F.lit(0.5)
+    ship_code_by_value()
+    model = spark.sparkContext.broadcast(trees)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(walk_trees(model.value, np.array([statistics(t) for t in texts])) if len(texts) else [], dtype=float)
+
+    return score(text)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is held out from learning."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
