@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourwise.llm.languages import language_of, language_samples
 from hourwise.llm.near_texts import near_duplicate_groups
 from hourwise.llm.packing import packed_documents
-from hourwise.llm.quality import document_statistics, fit_quality, labelled_rows, quality_score
+from hourwise.llm.quality import document_statistics, fit_quality, labelled_rows, text_quality
 from hourwise.session import staged, table_path
 
 # Documents go when no language compresses them better than the next one by this score.  Of held-out documents named
@@ -26,17 +26,14 @@ LEAST_QUALITY = 0.5
 
 def recognisable_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language shows; null texts, texts without letters and most in no learned language go."""
-    guess = docs.withColumn("_guess", language_of(spark, "text", language_samples(docs)))
-    return guess.where(F.col("_guess.score") >= LEAST_LANGUAGE_SCORE).drop("_guess")
+    return docs.where(language_of(spark, "text", language_samples(docs))["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score like those labelled good."""
     learning = labelled_rows(docs.select("doc_id", "text"), spark.read.parquet(table_path(sf_dir, "labels")))
     trees = fit_quality(learning.select("label", document_statistics("text").alias("s")), "label", "s")
-    measured = docs.withColumn("_statistics", document_statistics("text"))
-    scored = measured.withColumn("_score", quality_score(spark, "_statistics", trees))
-    return scored.where(F.col("_score") >= LEAST_QUALITY).drop("_statistics", "_score")
+    return docs.where(text_quality(spark, "text", trees) >= LEAST_QUALITY)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +41,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are told apart by a key of their own, as a doc_id may come again with the same text or another.
     """
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
-    groups = near_duplicate_groups(rows, id_col="_row", words=5, threshold=80).select(F.col("id").alias("_row"), "component")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "corpus-rows")
+    groups = near_duplicate_groups(rows, id_col=row, words=5, threshold=80).select(F.col("id").alias(row), "component")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
