@@ -13,7 +13,7 @@ import re
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -63,13 +63,15 @@ def fetch_replies(
     concurrency: int = 8,
     timeout: float = 30.0,
     attempt: int = 1,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Send every request and return one reply row per request.
 
     ``requests`` has location_id, lat, lon, type, start, end.  The reply
     rows carry the slice bounds, the attempt number, the fetch time, the
     HTTP status (null for a transport failure), the error text and the body,
-    both without the API key.  Stage the result (write it) before using it more
+    both without the API key.  ``extra`` names further columns of ``requests``
+    that the transport is given with the parameters.  Stage the result (write it) before using it more
     than once: every action on it would call the API again.
     """
     if concurrency < 1:
@@ -82,6 +84,7 @@ def fetch_replies(
             rows = []
             for r in pdf.itertuples(index=False):
                 params = {"lat": r.lat, "lon": r.lon, "type": r.type, "start": int(r.start), "end": int(r.end), "appid": api_key}
+                params.update((c, getattr(r, c)) for c in extra)
                 status, body, error = transport(url, params, timeout)
                 rows.append(
                     (int(r.location_id), int(r.start), int(r.end), attempt, pd.Timestamp.now(tz="UTC"),

@@ -2,12 +2,15 @@
 
 import json
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourwise.plans import gold, layers
+from hourwise.plans.files import files_to_gold
 from hourwise.sources.bronze import crimes_from_csv, weather_from_json
+from hourwise.sources.tables import EmptyInputError
 
 # Made-up observations and reports for these tests.
 NIGHT = 1710054000  # 2024-03-10 07:00 UTC, 23:00 the day before in Los Angeles
@@ -81,3 +84,36 @@ def test_hours_around_clock_changes(spark, day, clock, zone, instant):
 
     report = spark.createDataFrame([(f"{day} 12:00:00 AM", clock, "THEFT")], "date_occ string, time_occ int, crm_cd_desc string")
     assert crime_silver(report, F.lit(zone)).first().timestamp.strftime("%Y-%m-%d %H:%M:%S") == instant
+
+
+def delivered(folder, place=None, night=NIGHT):
+    """Made-up files of one observation and one report in its hour."""
+    os.makedirs(folder, exist_ok=True)
+    named = {} if place is None else {"location_id": place}
+    with open(os.path.join(folder, "weather.json"), "w") as f:
+        f.write(json.dumps({**observation(night), **named}) + "\n")
+    with open(os.path.join(folder, "crimes.csv"), "w") as f:
+        f.write("DR_NO,DATE OCC,TIME OCC,Crm Cd Desc,Mocodes,LOCATION" + ",location_id" * bool(named) + "\n")
+        day = datetime.fromtimestamp(night, timezone.utc)
+        f.write(f'1,{day:%m/%d/%Y} 12:00:00 AM,{day:%H%M},BURGLARY,0344," 1ST\nST, ""A"" "' + f",{place}" * bool(named) + "\n")
+    return os.path.join(folder, "weather.json"), os.path.join(folder, "crimes.csv")
+
+
+@pytest.mark.parametrize("place", [None, 7])
+def test_files_to_gold_layers(spark, scratch, place):
+    out = [os.path.join(scratch, x) for x in ("weather", "crime", "gold")]
+    rows = files_to_gold(spark, *delivered(scratch, place), *out).collect()
+    assert [(r.location_id, r.dr_no, r.mocodes, r.location) for r in rows] == [(place, 1, "0344", ' 1ST\nST, "A" ')]
+
+
+def test_files_that_disagree_or_are_empty(spark, scratch):
+    out = [os.path.join(scratch, x) for x in ("weather", "crime", "gold")]
+    weather, crimes = delivered(os.path.join(scratch, "a"))
+    named, _ = delivered(os.path.join(scratch, "b"), 7)
+    with pytest.raises(ValueError, match="crimes.csv names no place"):
+        files_to_gold(spark, named, crimes, *out)
+    with open(crimes, "w") as f:
+        f.write("DR_NO,DATE OCC,TIME OCC,Crm Cd Desc\n")
+    with pytest.raises(EmptyInputError, match="crimes.csv"):
+        files_to_gold(spark, weather, crimes, *out)
+    assert not any(map(os.path.exists, out))
