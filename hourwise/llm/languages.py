@@ -80,7 +80,8 @@ class LanguageGuesser:
     def __call__(self, text: str | None) -> tuple[str, float]:
         """Language and score; und and 0 for texts without letters."""
         words = letters(text or "")
-        if not words or not self.compressors[0]:
+        # Number signs such as fractions are word characters too.
+        if not any(map(str.isalpha, words)) or not self.compressors[0]:
             return UNDETERMINED, 0.0
         pieces = [words[i:i + PIECE_CHARS].encode() for i in range(0, len(words), PIECE_CHARS)]
         for level in self.compressors:

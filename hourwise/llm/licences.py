@@ -153,7 +153,7 @@ SPELLINGS = {
 # A copyright line names a year, a holder or a place for them right after the word or sign; "the above copyright
 # notice" is no such line.
 _COPYRIGHT = re.compile(
-    r"^[^\w(©]*(?:(?:portions )?copyright\b[\s:]*(?:©|\(c\)|\d{4}|by\b|[\[{<])|©|\(c\)\s*\d{4}).*$"
+    r"^[^\w(©\n]*(?:(?:portions )?copyright\b[\s:]*(?:©|\(c\)|\d{4}|by\b|[\[{<])|©|\(c\)\s*\d{4}).*$"
     r"|^[^\w\n]*all rights reserved[^\w\n]*$", re.M
 )
 _LIST_MARK = re.compile(r"^[^\S\n]*(?:\(?(?:\d{1,2}|[a-z])[.)]|[*•-])[^\S\n]+", re.M)

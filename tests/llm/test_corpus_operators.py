@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -307,3 +308,15 @@ def test_empty_tables(spark, name):
         "licences": lambda: licences.scan_licences(docs),
     }[name]
     assert run().count() == 0
+
+
+def test_texts_without_letters_have_no_language():
+    guess = languages.LanguageGuesser({"en": b"the and of a to in is that " * 20, "de": b"der die und das ist nicht " * 20})
+    assert [guess(t) for t in (None, "", "12 _", "\u00bd \u00b2", "\u2460")] == [("und", 0.0)] * 5
+    assert guess("the and of the")[0] == "en"
+
+
+def test_many_lines_without_words_are_read_once():
+    start = time.process_time()
+    assert licences._COPYRIGHT.sub("", "-\n" * 100_000 + "copyright (c) 2020 a\nkept") == "-\n" * 100_000 + "\nkept"
+    assert time.process_time() - start < 5
