@@ -151,6 +151,27 @@ def test_near_vectors_match_brute_force(spark):
     assert got == expected | {i: (0, i, True) for i, _ in odd}
 
 
+def test_nested_groups_of_vectors_of_two_lengths_match_brute_force(spark):
+    # groups of groups, the closest of them within the link distance of each other, and one crowded group
+    draw = np.random.default_rng(5)
+    vectors, expected = [], {}
+    for size, shapes in ((8, (6, 6, 12)), (5, (3, 4, 10))):
+        points = np.zeros((1, size))
+        for n, spread in zip(shapes, (1.0, 0.25, 0.05)):
+            points = (points[:, None] + draw.normal(size=(len(points), n, size)) * spread).reshape(-1, size)
+        points = np.concatenate([points, points[:1] + draw.normal(size=(150, size)) * 0.001])
+        unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+        linked = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
+        group, first = np.arange(len(unit)), len(vectors)
+        while (new := np.minimum(group, np.where(linked, group, len(unit)).min(axis=1))).tolist() != group.tolist():
+            group = new
+        expected |= {first + i: (int(linked[i].sum()), first + int(group[i])) for i in range(len(unit))}
+        vectors += points.tolist()
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r.id: (r.n_links, r.component) for r in near_vectors.near_duplicate_vectors(df, block=20).collect()}
+    assert got == expected
+
+
 def test_top_k_breaks_ties_by_id(spark):
     draw = np.random.default_rng(4)
     vectors = draw.integers(-3, 4, (60, 4))
