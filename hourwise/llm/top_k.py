@@ -11,15 +11,14 @@ vectors per refinement.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourwise.llm.vectors import usable, usual_length
-from hourwise.session import ship_code_by_value, staged, table_path
+from hourwise.llm.vectors import usable
+from hourwise.session import run_dir, ship_code_by_value, staged, table_path
 
 BINS = 2048
 QUERY_BLOCK = 2048
@@ -76,62 +75,73 @@ def _kth_scores(vectors: DataFrame, model, ids: np.ndarray, k: int, low: int, hi
     return floor
 
 
+def _best_of_block(vectors: DataFrame, rows: list, longest: float, k: int) -> DataFrame:
+    """The k best vectors for each of a block's queries."""
+    schema = "query_id bigint, id bigint, score bigint"
+    ids, matrix = np.array([r.id for r in rows]), np.array([r.v for r in rows], float)
+    model = vectors.sparkSession.sparkContext.broadcast((ids, matrix))
+    reach = int(np.ceil(np.sqrt((matrix**2).sum(axis=1)).max() * longest)) + 1
+    least = _kth_scores(vectors, model, ids, k, -reach, reach)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, queries = model.value
+        ties: list[np.ndarray] = [np.empty(0, np.int64)] * len(own)
+        for key, scores, self_ in _scores(batches, own, queries):
+            query, column = np.nonzero((scores > least[:, None]) & ~self_)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[query]), pa.array(key[column]), pa.array(scores[query, column])], ["query_id", "id", "score"]
+            )
+            equal = (scores == least[:, None]) & ~self_
+            for q in np.flatnonzero(equal.any(axis=1)).tolist():
+                # No more than k of them can be among the best.
+                ties[q] = np.sort(np.concatenate([ties[q], key[equal[q]]]))[:k]
+        counts = [len(t) for t in ties]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(own, counts)), pa.array(np.concatenate(ties)), pa.array(np.repeat(least, counts))],
+            ["query_id", "id", "score"],
+        )
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    ranked = vectors.mapInArrow(select, schema).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "id", "score")
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k vectors with the greatest inner product with each query.
 
-    Both tables have id (bigint) and v (equally long arrays of whole numbers).
-    A query's own id is no candidate; equal scores go to the smaller id.
-    Returns query_id, rank from 1, id and score.  Hand in written tables.
+    Both tables have id (bigint) and v (array of whole numbers); a query is
+    scored against the vectors of its own length.  Its own id is no candidate;
+    equal scores go to the smaller id.  Returns query_id, rank from 1, id and
+    score.  Hand in written tables with few different lengths.
+
+    Each block of queries is written before the next one starts, so the plan
+    stays the same however many there are.
     """
     ship_code_by_value()
     spark = vectors.sparkSession
-    schema = "query_id bigint, id bigint, score bigint"
+    schema = "query_id bigint, rank int, id bigint, score bigint"
+    found = run_dir(spark, "top-k")
+    spark.createDataFrame([], schema).write.parquet(found)
     size = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    longest = vectors.agg(F.max(size)).first()[0] or 0.0
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    parts = [spark.createDataFrame([], schema)]
-    for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        if not rows:
-            continue
-        ids, matrix = np.array([r.id for r in rows]), np.array([r.v for r in rows], float)
-        model = spark.sparkContext.broadcast((ids, matrix))
-        reach = int(np.ceil(np.sqrt((matrix**2).sum(axis=1)).max() * longest)) + 1
-        least = _kth_scores(vectors, model, ids, k, -reach, reach)
-
-        def select(batches: Iterator[pa.RecordBatch], model=model, least=least) -> Iterator[pa.RecordBatch]:
-            own, queries = model.value
-            ties: list[np.ndarray] = [np.empty(0, np.int64)] * len(own)
-            for key, scores, self_ in _scores(batches, own, queries):
-                query, column = np.nonzero((scores > least[:, None]) & ~self_)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[query]), pa.array(key[column]), pa.array(scores[query, column])], ["query_id", "id", "score"]
-                )
-                equal = (scores == least[:, None]) & ~self_
-                for q in np.flatnonzero(equal.any(axis=1)).tolist():
-                    # No more than k of them can be among the best.
-                    ties[q] = np.sort(np.concatenate([ties[q], key[equal[q]]]))[:k]
-            counts = [len(t) for t in ties]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(own, counts)), pa.array(np.concatenate(ties)), pa.array(np.repeat(least, counts))],
-                ["query_id", "id", "score"],
-            )
-
-        parts.append(vectors.mapInArrow(select, schema))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "id", "score")
+    for length, total in queries.groupBy(F.size("v")).count().collect():
+        same = vectors.where(F.size("v") == length)
+        longest = same.agg(F.max(size)).first()[0] or 0.0
+        blocks = -(-total // QUERY_BLOCK)
+        for block in range(blocks):
+            own = (F.size("v") == length) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
+            rows = queries.where(own).collect()
+            if rows:
+                _best_of_block(same, rows, longest, k).write.mode("append").parquet(found)
+    return spark.read.schema(schema).parquet(found)
 
 
 def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
     """Usable vectors with components turned into floor(scale * x).
 
-    Vectors that are null, hold null or non-finite components or differ from
-    the usual length are left out.
+    Vectors that are null, empty or hold null or non-finite components are left out.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v")).where(usable("v") & F.col("id").isNotNull())
-    same = rows.where(F.size("v") == usual_length(rows, "v"))
-    return same.select("id", F.transform("v", lambda x: F.floor(x.cast("double") * scale).cast("bigint")).alias("v"))
+    return rows.select("id", F.transform("v", lambda x: F.floor(x.cast("double") * scale).cast("bigint")).alias("v"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str, every: int = 50, k: int = 5) -> DataFrame:

@@ -184,6 +184,23 @@ def test_top_k_breaks_ties_by_id(spark):
         assert got[q] == [(i, -s) for s, i in best]
     few = df.where("id < 4")
     assert top_k.top_k(few, few, 5).count() == 12
+    assert top_k.top_k(few, few.where("id < 0"), 5).count() == 0
+
+
+def test_top_k_takes_queries_in_blocks_and_by_length(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", 4)
+    draw = np.random.default_rng(6)
+    vectors = {i: draw.normal(size=4 if i % 3 else 6).tolist() for i in range(40)}
+    odd = [(50, None), (51, [float("nan")] * 4), (52, [None] * 4), (53, [])]
+    df = spark.createDataFrame(list(vectors.items()) + odd, "vec_id long, embedding array<double>")
+    whole = top_k.whole_vectors(df, "vec_id", "embedding").cache()
+    got = sorted((r.query_id, r["rank"], r.id, r.score) for r in top_k.top_k(whole, whole, 3).collect())
+    ints = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors.items()}
+    expected = []
+    for q, v in ints.items():
+        best = sorted((-int(v @ w), i) for i, w in ints.items() if i != q and len(v) == len(w))[:3]
+        expected += [(q, n, i, -score) for n, (score, i) in enumerate(best, 1)]
+    assert got == sorted(expected)
 
 
 def test_shards_are_even_and_gapless(spark, texts):
