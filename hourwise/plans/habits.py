@@ -1,18 +1,15 @@
 """Which method codes go together in a place's reports.
 
 Codes that often occur in the same reports point to the habits of one offender
-or group.  The frequent sets are found by Spark's parallel pattern growth.
-It knows one least count for all of its input, while here each place has its
-own, which grows with its reports: places whose least counts are within a
-factor of two of each other are searched together, so that a large place is
-not searched for sets that are rare in it.
+or group.  Frequent sets grow by one code at a time.  Reports with the same
+codes are counted as one row, and so are the rows in which a set can grow in
+the same ways, so the work follows the different lists of codes.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,27 +23,34 @@ ONE_IN = 10_000
 LEAST_CONFIDENCE = 0.5
 
 
-def _frequent_sets(reports: DataFrame) -> DataFrame:
-    """Frequent sets of codes per place, single codes included: place, codes (ascending), reports, n."""
-    places = reports.groupBy("place").agg(F.count(F.lit(1)).alias("n")).withColumn(
+def _frequent_sets(lists: DataFrame) -> DataFrame:
+    """Frequent sets of codes per place, single codes included: place, codes (ascending), reports, n.
+
+    Takes each place's different lists of ascending codes and the ``reports`` that have them.
+    """
+    places = staged(lists.groupBy("place").agg(F.sum("reports").alias("n")).withColumn(
         "least", F.greatest(F.lit(LEAST_REPORTS), F.ceil(F.col("n") / ONE_IN))
-    ).withColumn("class", F.floor(F.log2("least")).cast("int"))
-    places = staged(places, "places")
+    ), "places")
+    # ``later`` holds a row's codes that come after those of its set: a set grows only by these, so it is met once.
+    sets = lists.select("place", F.array().cast("array<string>").alias("codes"), F.col("codes").alias("later"), "reports")
     found = []
-    for level, least, total in places.groupBy("class").agg(F.min("least"), F.sum("n")).collect():
-        # A code is an item of its place, so sets never mix places.
-        items = reports.join(places.where(F.col("class") == level), "place").select(
-            F.transform("codes", lambda code: F.concat_ws(" ", "place", code)).alias("items")
+    while True:
+        grown = staged(
+            sets.select("place", "codes", "later", "reports", F.posexplode("later").alias("i", "code")).groupBy(
+                "place", F.concat("codes", F.array("code")).alias("codes"),
+                F.slice("later", F.col("i") + 2, F.size("later")).alias("later"),
+            ).agg(F.sum("reports").alias("reports")), "grown-sets",
+        )
+        frequent = staged(
+            grown.groupBy("place", "codes").agg(F.sum("reports").alias("reports")).join(places, "place").where("reports >= least").select(
+                "place", "codes", "reports", "n"
+            ), "code-sets",
         )
-        sets = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(items).freqItemsets
-        place = F.substring_index(F.col("items")[0], " ", 1)
-        found.append(staged(sets.select(
-            place.alias("place"), F.array_sort(F.transform("items", lambda x: F.substring(x, F.length(place) + 2, F.length(x)))).alias("codes"),
-            F.col("freq").alias("reports"),
-        ), "code-sets"))
-    if not found:
-        return places.select("place", F.array(F.lit("")).alias("codes"), F.col("n").alias("reports"), "n")
-    return reduce(DataFrame.union, found).join(places, "place").where("reports >= least").select("place", "codes", "reports", "n")
+        found.append(frequent)
+        if frequent.isEmpty():
+            return reduce(DataFrame.union, found)
+        # No set is frequent unless all of its parts are.
+        sets = grown.where(F.size("later") > 0).join(frequent.select("place", "codes"), ["place", "codes"], "left_semi")
 
 
 def code_rules(reports: DataFrame) -> DataFrame:
@@ -58,10 +62,11 @@ def code_rules(reports: DataFrame) -> DataFrame:
     Reports without a place form a place of their own.
     """
     known = dedupe_reports(reports, ["location_id", "mocodes"]).select(
-        F.coalesce(F.col("location_id").cast("string"), F.lit("")).alias("place"),
-        F.array_distinct(F.filter(F.split("mocodes", r"\s+"), lambda x: x != "")).alias("codes"),
-    ).where(F.size("codes") > 0)
-    sets = _frequent_sets(staged(known, "report-codes"))
+        F.coalesce(F.col("location_id").cast("string"), F.lit("")).alias("place"), "mocodes"
+    ).where("mocodes is not null").groupBy("place", "mocodes").agg(F.count(F.lit(1)).alias("reports"))
+    codes = F.array_sort(F.array_distinct(F.filter(F.split("mocodes", r"\s+"), lambda x: x != "")))
+    lists = known.select("place", codes.alias("codes"), "reports").where(F.size("codes") > 0)
+    sets = _frequent_sets(staged(lists.groupBy("place", "codes").agg(F.sum("reports").alias("reports")), "code-lists"))
     rules = sets.where(F.size("codes") > 1).withColumn("consequent", F.explode("codes")).withColumn(
         "antecedent", F.array_remove("codes", F.col("consequent"))
     )
