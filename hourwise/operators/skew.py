@@ -33,14 +33,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame
 
 
 def salted_join(
-    small: DataFrame, large: DataFrame, keys: Sequence[str], hot_key_rows: int, salts: int = 32, how: str = "inner"
+    small: DataFrame, large: DataFrame, keys: Sequence[str], hot_key_rows: int, salts: int = 32, how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """``small.join(large, keys, how)`` with hot keys of ``large`` spread over ``salts`` tasks."""
+    """``small.join(large, keys, how)`` with hot keys of ``large`` spread over ``salts`` tasks.
+
+    ``counted`` is where hot keys are looked for, by default ``large``: give rows that
+    cost less to compute and hold every key at least as often.
+    """
     if how != "inner":
         raise ValueError("salted_join supports inner joins")
     # The hot-key list is computed once and checkpointed: it is small, and
     # both sides of the join read it.
-    hot = broadcast_if_small(hot_keys(large, keys, hot_key_rows).checkpoint())
+    hot = broadcast_if_small(hot_keys(large if counted is None else counted, keys, hot_key_rows).checkpoint())
     big = large.join(hot, list(keys), "left").withColumn(
         _SALT,
         F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in large.columns]), F.lit(salts))).otherwise(0),

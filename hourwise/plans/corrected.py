@@ -35,11 +35,15 @@ def corrected_gold(weather: DataFrame, reports: DataFrame, locations: DataFrame,
     zones = broadcast_if_small(
         locations.where("tz_name is not null").groupBy("location_id").agg(F.min("tz_name").alias(_ZONE))
     )
-    crime = crime_silver(crime_report_dedupe(reports)).join(zones, "location_id").withColumn(
-        "timestamp_unix", F.unix_seconds(F.to_utc_timestamp("timestamp", F.col(_ZONE)))
-    ).drop(_ZONE)
+    # Busy hours are looked for among all versions of the reports, so that these need not be compared twice.
+    every, crime = (
+        crime_silver(rows).join(zones, "location_id").withColumn(
+            "timestamp_unix", F.unix_seconds(F.to_utc_timestamp("timestamp", F.col(_ZONE)))
+        ).drop(_ZONE)
+        for rows in (reports, crime_report_dedupe(reports))
+    )
     records = weather_obs_dedupe(slim_weather(weather)).join(zones, "location_id")
-    return hourly_join(weather_silver(records, calendar_tz=F.col(_ZONE)), crime, hot_key_rows)
+    return hourly_join(weather_silver(records, calendar_tz=F.col(_ZONE)), crime, hot_key_rows, every)
 
 
 def run_corrected_gold(spark: SparkSession, weather: DataFrame, reports: DataFrame, locations: DataFrame, out: str) -> DataFrame:

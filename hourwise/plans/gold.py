@@ -35,19 +35,22 @@ GOLD_DROPPED_CRIME_COLUMNS = (
 HOT_HOUR_ROWS = 2_000_000
 
 
-def hourly_join(weather: DataFrame, crime: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+def hourly_join(
+    weather: DataFrame, crime: DataFrame, hot_key_rows: int | None = None, counted: DataFrame | None = None
+) -> DataFrame:
     """Gold rows: weather silver columns first, then the remaining crime columns.
 
     With ``hot_key_rows`` set, hours holding more crimes than that are
-    salted across tasks (``operators.skew.salted_join``); otherwise skewed
-    hours are left to adaptive execution's skew-join splitting.
+    salted across tasks (``operators.skew.salted_join``, which counts them in
+    ``counted`` if given); otherwise skewed hours are left to adaptive
+    execution's skew-join splitting.
     """
     crime_cols = [c for c in crime.columns if c not in GOLD_DROPPED_CRIME_COLUMNS]
     right = crime.select(*JOIN_KEYS, *[f"`{c}`" for c in crime_cols])
     if hot_key_rows is None:
         joined = weather.join(right, JOIN_KEYS, "inner")
     else:
-        joined = salted_join(weather, right, JOIN_KEYS, hot_key_rows)
+        joined = salted_join(weather, right, JOIN_KEYS, hot_key_rows, counted=counted)
     return joined.select(*[f"`{c}`" for c in weather.columns], *[f"`{c}`" for c in crime_cols])
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_root
+from hourwise.operators import skew
 from hourwise.operators.changes import apply_changes, table_changes
 from hourwise.operators.latest import latest_per_key
 from hourwise.plans import corrected, history, sketches
@@ -26,6 +27,16 @@ def test_matches_reference_sql(spark, run, sql, folder):
     assert_same(run(spark, tables), duck(tables), sql)
 
 
+def test_busy_hours_are_found_without_comparing_versions(spark, sf0001, monkeypatch):
+    counted = []
+    plain = skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda df, *rest: counted.append(df) or plain(df, *rest))
+    inputs = [read_table(spark, sf0001, t) for t in ("weather_obs", "crime_reports", "locations")]
+    salted = corrected.corrected_gold(*inputs, hot_key_rows=1)
+    assert "max(struct" not in counted[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert table_changes(corrected.corrected_gold(*inputs), salted).isEmpty()
+
+
 def test_versions_open_on_changes_only(spark):
     day = lambda d: datetime(2024, 1, d)
     rows = [(1, "open", None, day(5)), (1, "open", None, day(1)), (1, "open", None, day(1)), (1, "shut", None, day(7)),
