@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from hourwise.sources.files import CSV_OPTIONS, JSON_TIMESTAMP_FORMAT
 
 
+# Quoted values may hold line breaks, so one task reads a CSV file whole: files are kept small.
+CSV_FILE_ROWS = 200_000
+
+
 class EmptyWriteError(ValueError):
     """Raised when a write would replace a layer with zero rows."""
 
@@ -64,7 +68,7 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by, options: dict) -> N
 
 def sink_options(fmt: str) -> dict:
     if fmt == "csv":
-        return dict(CSV_OPTIONS)
+        return dict(CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS)
     if fmt == "json":
         return {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
     return {}

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from hourwise.plans import gold, layers
 from hourwise.plans.files import files_to_gold
+from hourwise.sources import sinks
 from hourwise.sources.bronze import crimes_from_csv, weather_from_json
+from hourwise.sources.files import csv_scan
 from hourwise.sources.tables import EmptyInputError
 
 # Made-up observations and reports for these tests.
@@ -117,3 +119,13 @@ def test_files_that_disagree_or_are_empty(spark, scratch):
     with pytest.raises(EmptyInputError, match="crimes.csv"):
         files_to_gold(spark, weather, crimes, *out)
     assert not any(map(os.path.exists, out))
+
+
+def test_csv_layers_are_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 3)
+    # Made-up rows with a line break inside a value.
+    rows = spark.range(10).select("id", F.concat(F.lit("a\nb"), "id").alias("text")).coalesce(1)
+    sinks.csv_sink(rows, f"{scratch}/layer")
+    assert len([f for f in os.listdir(f"{scratch}/layer") if f.startswith("part-")]) == 4
+    back = csv_scan(spark, f"{scratch}/layer", "id long, text string")
+    assert sorted(back.collect()) == sorted(rows.collect())
