@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.operators.latest import latest_per_key
+from hourwise.operators.tables import broadcast_if_small
 from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver
 from hourwise.plans.gold import hourly_join
 from hourwise.plans.ingest import REPLY_OK_SQL, reply_list, reply_ok
@@ -52,7 +53,8 @@ def backfill_gold(spark: SparkSession, replies: DataFrame, reports: DataFrame, b
     recovered = recovered_records(replies, bronze).checkpoint()
     if recovered.isEmpty():
         return gold.limit(0)
-    gained = hourly_join(weather_silver(recovered), crime_silver(reports)).select(gold.columns)
+    # A few recovered hours go to the crimes, which then stay where they are.
+    gained = hourly_join(broadcast_if_small(weather_silver(recovered)), crime_silver(reports)).select(gold.columns)
     moved = append_together(spark, log, {"bronze": (recovered, bronze_path), "gold": (gained, gold_path)})
     return spark.read.schema(gold.schema).parquet(*moved["gold"])
 

@@ -48,3 +48,19 @@ def test_filled_layers_and_second_run(spark, sf0001, scratch, monkeypatch):
     bronze, gold = spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
     assert bronze.count() > obs.count() and gold.count() > before
     assert table_changes(gold, hourly_join(weather_silver(bronze), crime_silver(reports))).isEmpty()
+
+
+def test_few_recovered_hours_are_sent_to_the_crimes(spark, sf0001, scratch, monkeypatch):
+    obs, reports, replies = (read_table(spark, sf0001, t) for t in ("weather_obs", "crime_reports", "weather_responses"))
+    sinks.parquet_sink(obs, f"{scratch}/bronze")
+    sinks.parquet_sink(hourly_join(weather_silver(obs), crime_silver(reports)), f"{scratch}/gold")
+    gained = []
+    plain = backfill.append_together
+    monkeypatch.setattr(backfill, "append_together", lambda s, log, parts: gained.append(parts["gold"][0]) or plain(s, log, parts))
+    # As with tables whose size Spark takes for too large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        backfill.backfill_gold(spark, replies, reports, *[f"{scratch}/{x}" for x in ("bronze", "gold", "log")])
+        assert "BroadcastHashJoin" in gained[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
