@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from hourwise.sources.files import CSV_OPTIONS, JSON_TIMESTAMP_FORMAT
 
 
-# Quoted values may hold line breaks, so one task reads a CSV file whole: files are kept small.
+# Quoted values may hold line breaks, so one task reads a CSV file whole: files are kept small,
+# and compressing them costs readers no parallelism.
 CSV_FILE_ROWS = 200_000
 
 
@@ -68,7 +69,9 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by, options: dict) -> N
 
 def sink_options(fmt: str) -> dict:
     if fmt == "csv":
-        return dict(CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS)
+        return {
+            **CSV_OPTIONS, "maxRecordsPerFile": CSV_FILE_ROWS, "compression": "gzip", "zlib.compress.level": "BEST_SPEED",
+        }
     if fmt == "json":
         return {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
     return {}
@@ -249,7 +252,7 @@ def json_sink(df: DataFrame, path: str) -> StagedLayer:
 
 
 def csv_sink(df: DataFrame, path: str) -> StagedLayer:
-    """Replace ``path`` with a folder of headed, losslessly quoted CSV parts."""
+    """Replace ``path`` with a folder of headed, losslessly quoted CSV parts, each compressed with gzip."""
     return replace_layer(df, path, "csv")
 
 

@@ -129,3 +129,13 @@ def test_csv_layers_are_read_by_many_tasks(spark, scratch, monkeypatch):
     assert len([f for f in os.listdir(f"{scratch}/layer") if f.startswith("part-")]) == 4
     back = csv_scan(spark, f"{scratch}/layer", "id long, text string")
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_csv_layers_are_compressed(spark, scratch):
+    # Made-up rows with a line break and a quote inside a value.
+    rows = spark.range(5000).select("id", F.concat(F.lit('theft "petty"\nof a bicycle '), "id").alias("text")).coalesce(1)
+    sinks.csv_sink(rows, f"{scratch}/layer")
+    size = sum(os.path.getsize(f"{scratch}/layer/{f}") for f in os.listdir(f"{scratch}/layer") if f.startswith("part-"))
+    assert size < rows.selectExpr("sum(length(text))").first()[0] / 3
+    back = csv_scan(spark, f"{scratch}/layer", "id long, text string")
+    assert sorted(back.collect()) == sorted(rows.collect())
