@@ -32,6 +32,22 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame
     )
 
 
+def thin_busy_keys(df: DataFrame, key: str, busy_rows: int) -> DataFrame:
+    """``df`` with the copies of rows removed where ``key`` has more than ``busy_rows`` rows.
+
+    Other rows stay as they are, copies included.  For a step that gathers the
+    rows of each key: a row repeated very often no longer fills one task, and
+    the rows of all other keys need not be moved to be compared.  A null key
+    counts as a key.
+    """
+    busy = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > busy_rows)
+    busy = busy.select("__key", F.lit(True).alias(_HOT)).checkpoint()
+    if busy.isEmpty():
+        return df
+    marked = df.join(broadcast_if_small(busy), F.col(key).eqNullSafe(F.col("__key")), "left").drop("__key")
+    return marked.where(F.col(_HOT).isNull()).drop(_HOT).union(marked.where(_HOT).drop(_HOT).distinct())
+
+
 def salted_join(
     small: DataFrame, large: DataFrame, keys: Sequence[str], hot_key_rows: int, salts: int = 32, how: str = "inner",
     counted: DataFrame | None = None,

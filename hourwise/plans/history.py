@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourwise.operators.skew import thin_busy_keys
 from hourwise.schemas import CRIME_REPORTS_DDL, column_names
 from hourwise.session import ensure_utc
 from hourwise.sources.tables import read_table
 
+# Rows of one key from which on its copies are removed before they are gathered.
+BUSY_KEY_ROWS = 10_000
 _VALIDITY = ("valid_from", "valid_to", "is_current", "changed_columns")
 
 
@@ -26,8 +29,9 @@ def version_history(rows: DataFrame, key: str, version: str) -> DataFrame:
     column order, and is empty for the first.  Rows of one key and version are
     taken to be copies.
 
-    Copies are removed before rows meet by key, so a row repeated any number
-    of times counts once in the task that orders its key.
+    A copy differs in nothing from the row before it, so it opens no state.
+    Where a key has very many rows, copies are removed before its rows meet in
+    one task.
     """
     compared = [c for c in rows.columns if c not in (key, version)]
     order = Window.partitionBy(key).orderBy(version)
@@ -35,7 +39,11 @@ def version_history(rows: DataFrame, key: str, version: str) -> DataFrame:
     changed = F.array_compact(F.array(*[
         F.when(~F.col(f"`{c}`").eqNullSafe(before.getField(c)), F.lit(c)) for c in compared
     ]))
-    states = rows.distinct().withColumn("__before", F.lag(F.struct(*[f"`{c}`" for c in compared])).over(order)).withColumn(
+    # Rows meet before each gets the one before it, so that their columns are moved once.
+    beside = thin_busy_keys(rows, key, BUSY_KEY_ROWS).repartition(key).withColumn(
+        "__before", F.lag(F.struct(*[f"`{c}`" for c in compared])).over(order)
+    )
+    states = beside.withColumn(
         "changed_columns", F.when(before.isNull(), F.array().cast("array<string>")).otherwise(changed)
     ).where(before.isNull() | (F.size("changed_columns") > 0))
     until = F.lead(version).over(order)

@@ -49,6 +49,22 @@ def test_versions_open_on_changes_only(spark):
     ]
 
 
+def test_versions_are_moved_once(spark, sf0001):
+    plan = history.crime_report_history_from_tables(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_copies_of_busy_reports_are_removed_first(spark, monkeypatch):
+    day = lambda d: datetime(2024, 1, d)
+    rows = [(1, "open", day(1))] * 9 + [(1, "shut", day(2))] * 9 + [(None, "open", day(3))] * 9 + [(2, "open", day(1))] * 2
+    reports = spark.createDataFrame(rows, "id int, status string, at timestamp")
+    assert skew.thin_busy_keys(reports, "id", 5).count() == 5
+    assert skew.thin_busy_keys(reports, "id", 50).count() == len(rows)
+    plain = history.version_history(reports, "id", "at")
+    monkeypatch.setattr(history, "BUSY_KEY_ROWS", 5)
+    assert table_changes(plain, history.version_history(reports, "id", "at")).isEmpty() and plain.count() == 4
+
+
 def test_any_past_state_can_be_rebuilt(spark, sf0001):
     reports = read_table(spark, sf0001, "crime_reports")
     kept = history.crime_report_history_from_tables(spark, sf0001)
