@@ -8,12 +8,14 @@ only near neighbours are compared, at any latitude and across the date line.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourwise.operators.skew import salted_join
 from hourwise.plans.crime import CRIME_REPORT_DEDUPE_SQL, CRIME_SILVER_SQL, crime_silver, dedupe_reports
-from hourwise.session import ensure_utc
+from hourwise.session import ensure_utc, staged
 from hourwise.sources.tables import read_table
 
 EARTH_RADIUS = 6_371_000
@@ -46,7 +48,8 @@ def _spots(reports: DataFrame) -> DataFrame:
     ).dropna(subset=GROUP)
     counted = known.groupBy(*GROUP, "lat", "lon", F.unix_date(F.to_date("timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
     lat, lon = F.radians("lat"), F.radians("lon")
-    return counted.select(
+    # Both sides of the comparison read the spots, so they are worked out once.
+    return staged(counted, "crime-spots").select(
         "*", (EARTH_RADIUS * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_RADIUS * F.cos(lat) * F.sin(lon)).alias("y"),
         (EARTH_RADIUS * F.sin(lat)).alias("z"),
     )
@@ -78,8 +81,10 @@ def near_repeats(reports: DataFrame) -> DataFrame:
         (F.col("day_b") == F.col("day")) & (F.struct("lat_b", "lon_b") > F.struct("lat", "lon"))
     )
     metres = _distance(*[F.radians(c) for c in ("lat", "lon", "lat_b", "lon_b")])
+    # Two points are at least as far apart as their latitudes, which are compared at less cost.
+    level = F.abs(F.col("lat_b") - F.col("lat")) <= math.degrees((REACH_METRES + 1) / EARTH_RADIUS)
     same = (F.col("lat") == F.col("lat_b")) & (F.col("lon") == F.col("lon_b"))
-    apart = near.where(later & (F.col("day_b") - F.col("day") <= REACH_DAYS)).withColumn("metres", metres).where(
+    apart = near.where(later & (F.col("day_b") - F.col("day") <= REACH_DAYS) & level).withColumn("metres", metres).where(
         same | (F.col("metres") <= REACH_METRES)
     ).select(
         *GROUP, F.when(same, 0).otherwise(_step(F.col("metres"), STEP_METRES)).alias("distance_m"),

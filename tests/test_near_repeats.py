@@ -29,3 +29,9 @@ def test_crowded_cubes_and_all_latitudes(spark, monkeypatch):
     # 10 pairs on the spot; steps of 1, 2 and 3 lie between 111 and 334 m, counted five times from the crowded spot;
     # 111 m across the date line, 22 m across the pole.
     assert found == {0: 10, 100: 1, 200: 5 + 4 + 1, 300: 5 + 3, 400: 5 + 2}
+
+
+def test_reports_are_read_once(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    files = near_repeats.crime_near_repeats_from_tables(spark, folder).inputFiles()
+    assert files and all("crime-spots" in f for f in files)
