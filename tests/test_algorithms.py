@@ -128,6 +128,14 @@ def test_kmeans_is_a_lloyd_fixed_point(spark):
         assert c[key][0] == pytest.approx(sl / n, abs=1e-7) and c[key][1] == pytest.approx(so / n, abs=1e-7)
 
 
+def test_kmeans_compares_centres_in_compiled_columns(spark):
+    # Two centres are equally near to the middle point, which goes to the first.
+    df = spark.createDataFrame([(1, 0.0, 0.0), (1, 1.0, 0.0), (1, 2.0, 0.0)], "location_id bigint, lat double, lon double")
+    _, assigned = kmeans_by_place(df, k=2, iterations=0)
+    assert "lambda" not in assigned._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.lat: r.cluster for r in assigned.collect()} == {0.0: 0, 1.0: 0, 2.0: 1}
+
+
 def test_distinct_report_sketch_within_bounds(spark, sf001):
     approx = reports.approx_reports_per_area_day_from_tables(spark, sf001)
     silver = crime_silver(read_table(spark, sf001, "crime_reports")).where("timestamp IS NOT NULL")
