@@ -198,6 +198,27 @@ def test_merge_keeps_the_bucket_count_of_its_table(spark, scratch):
     assert merge.read_merged(spark, target, ["k"]).distinct().count() == merge.read_merged(spark, target, ["k"]).count() == 100
 
 
+def test_merge_moves_rows_once_and_reduces_busy_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "BUSY_KEY_ROWS", 5)
+    plans, stage = [], merge.stage_layer
+
+    def watched(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, *args, **kwargs)
+
+    monkeypatch.setattr(merge, "stage_layer", watched)
+    target = os.path.join(scratch, "keyed")
+    # Every key once, and both key 7 and the null key twenty times more.
+    once = spark.range(100).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v"))
+    often = spark.range(40).select(F.when(F.col("id") % 2 == 0, 7).cast("long").alias("k"), F.col("id").alias("v"))
+    merge.merge_into(spark, target, once, ["k"], "v", buckets=4)
+    merge.merge_into(spark, target, once.withColumn("v", F.col("v") + 1), ["k"], "v")
+    assert [p.count("Exchange hashpartitioning") + p.count("Exchange rebalance") for p in plans] == [1, 1]
+    merge.merge_into(spark, target, often, ["k"], "v")
+    back = {r.k: r.v for r in merge.read_merged(spark, target, ["k", "v"]).collect()}
+    assert back == {**{k: 2 for k in range(100)}, 7: 38, None: 39}
+
+
 def test_failed_publish_puts_all_layers_back(spark, scratch, monkeypatch):
     one, two = os.path.join(scratch, "one"), os.path.join(scratch, "two")
     for path in (one, two):
