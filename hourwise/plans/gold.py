@@ -54,9 +54,22 @@ def hourly_join(
     return joined.select(*[f"`{c}`" for c in weather.columns], *[f"`{c}`" for c in crime_cols])
 
 
-def gold_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crimes_by_hour(crime: DataFrame) -> DataFrame:
+    """What gold keeps of crime silver, with the crimes of a place and hour in one partition.
+
+    Joins on the hour leave these rows where they are, and a query that uses
+    the result several times moves them once.
+    """
+    kept = crime.select(*JOIN_KEYS, *[f"`{c}`" for c in crime.columns if c not in GOLD_DROPPED_CRIME_COLUMNS])
+    return kept.where("location_id is not null and timestamp_unix is not null").repartition(*JOIN_KEYS)
+
+
+def gold_from_tables(spark: SparkSession, tables_dir: str, crime: DataFrame | None = None) -> DataFrame:
+    """Gold over the bronze tables; ``crime`` is their crime silver, if it is at hand."""
     ensure_utc(spark)
-    return hourly_join(weather_silver_rows(spark, tables_dir), crime_silver_rows(spark, tables_dir))
+    if crime is None:
+        crime = crime_silver_rows(spark, tables_dir)
+    return hourly_join(weather_silver_rows(spark, tables_dir), crime)
 
 
 def gold_on_local_time(weather: DataFrame, reports: DataFrame, locations: DataFrame) -> DataFrame:

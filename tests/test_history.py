@@ -5,6 +5,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from conftest import data_root
@@ -12,7 +13,8 @@ from hourwise.operators import skew
 from hourwise.operators.changes import apply_changes, table_changes
 from hourwise.operators.latest import latest_per_key
 from hourwise.plans import corrected, history, sketches
-from hourwise.plans.crime import CRIME_SILVER_SQL
+from hourwise.plans.crime import CRIME_SILVER_SQL, crime_silver
+from hourwise.plans.gold import crimes_by_hour
 from hourwise.sources.tables import read_table
 
 
@@ -37,6 +39,36 @@ def test_busy_hours_are_found_without_comparing_versions(spark, sf0001, monkeypa
     assert table_changes(corrected.corrected_gold(*inputs), salted).isEmpty()
 
 
+def test_crimes_are_moved_once_to_compare_versions_of_gold(spark, sf0001):
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent to every task
+    try:
+        changes = corrected.layer_changes_from_tables(spark, sf0001)
+        changes.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    plan = changes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "mocodes" in line]
+    assert "isFinalPlan=true" in plan and len(scans) == 1
+    assert "Exchange" not in plan.split("Union")[0]
+
+
+def test_corrected_gold_is_the_same_by_clock(spark, sf0001):
+    weather, reports, locations = (read_table(spark, sf0001, t) for t in ("weather_obs", "crime_reports", "locations"))
+    # Made-up later versions: at other hours, in the hours that a clock skips or shows twice, and without an hour.
+    later = reports.where("dr_no % 2 = 0").withColumns({
+        "ingested_at": F.expr("ingested_at + interval 900 days"),
+        "date_occ": F.expr("element_at(array('03/10/2024', '11/03/2024', '07/01/2024', 'unknown'), int(dr_no % 8 / 2) + 1) || ' 12:00:00 AM'"),
+        "time_occ": F.expr("int(dr_no % 5) * 100 + 30"),
+    })
+    reports = reports.union(later).union(later.where("dr_no % 3 = 0"))
+    expected = corrected.corrected_gold(weather, reports, locations)
+    found = corrected.corrected_gold(weather, reports, locations, by_clock=crimes_by_hour(crime_silver(reports)))
+    assert expected.where("year = 2024 and month = 3 and day = 10 and hour = 3").count() > 0
+    assert not found.where("timestamp_unix <> unix_seconds(timestamp)").isEmpty()
+    assert table_changes(expected, found.withColumn("timestamp_unix", F.unix_seconds("timestamp"))).isEmpty()
+
+
 def test_versions_open_on_changes_only(spark):
     day = lambda d: datetime(2024, 1, d)
     rows = [(1, "open", None, day(5)), (1, "open", None, day(1)), (1, "open", None, day(1)), (1, "shut", None, day(7)),
